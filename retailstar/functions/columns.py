@@ -53,22 +53,57 @@ def price_or_zero(text: ColumnOrName) -> Column:
 ORDER_TIME_PATTERN = r"^ *([0-9]{1,4})/([0-9]{1,4})/([0-9]{1,4}) +([0-9]{1,4}):([0-9]{1,4})"
 
 
+def order_time_parts(text: ColumnOrName) -> Column:
+    """The five numbers of order-time text (month, day, year, hour, minute) as ``array<int>``.
+
+    One regular-expression match takes the leading ``m/d/y h:mi`` of the
+    text; text that does not match gives an array without five numbers.
+    """
+    matched = F.ltrim(F.regexp_extract(_col(text), ORDER_TIME_PATTERN, 0))
+    return F.split(matched, "[/: ]+").try_cast("array<int>")
+
+
+def order_time_from_parts(parts: ColumnOrName) -> Column:
+    """The order time of :func:`order_time_parts`, or null.
+
+    1 January of year y, plus m-1 months, d-1 days, h hours and mi minutes;
+    null when a number is missing or the result lies outside years 1 to 9999.
+    """
+    p = _col(parts)
+    month, day, year, hour, minute = [F.try_element_at(p, F.lit(i)) for i in range(1, 6)]
+    first_day = F.lit("0001-01-01").cast("date")
+    date = F.date_add(F.add_months(first_day, (year - 1) * 12 + month - 1), day - 1)
+    value = date.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hour, minute)
+    return F.when(F.year(value).between(1, 9999), value)
+
+
 def parse_order_date(text: ColumnOrName) -> Column:
     """Read order-time text leniently into ``timestamp_ntz``.
 
     The value is 1 January of year y, plus m-1 months, d-1 days, h hours and
     mi minutes, so out-of-range fields roll over (``2/30/2019 0:00`` is
     2 March). Text that does not match, or a result outside years 1 to 9999,
-    gives null.
+    gives null. To parse a column that later filters test, prefer
+    :func:`with_order_time`, which matches the text once per row.
     """
-    t = _col(text)
-    part = [F.regexp_extract(t, ORDER_TIME_PATTERN, i).try_cast("int") for i in range(1, 6)]
-    month, day, year, hour, minute = part
-    base = F.make_timestamp_ntz(F.lit(1), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
-    offset = F.make_interval(year - 1, month - 1, F.lit(0), day - 1, hour, minute, F.lit(0))
-    value = base + offset
-    in_range = F.year(value).between(1, 9999)
-    return F.when(t.rlike(ORDER_TIME_PATTERN) & in_range, value)
+    return order_time_from_parts(order_time_parts(text))
+
+
+def with_order_time(df, text: str, out: str, keep_text: str | None = None):
+    """Add ``out``, the order time parsed from column ``text``, matching the text once per row.
+
+    Catalyst pushes filters below projections by substituting the
+    expression of a column, and filter conditions get no common
+    subexpression elimination; a filter on a parsed time would then repeat
+    the regular expression for every condition. The numbers are therefore
+    produced by a one-element generator, which filters are not pushed
+    through, and the time is computed from them with integer arithmetic.
+    ``keep_text`` names a column that keeps the original text, if wanted.
+    """
+    extra = [F.col(text).alias(keep_text)] if keep_text else []
+    split = df.select("*", *extra, F.explode(F.array(order_time_parts(text))).alias("__time_parts"))
+    return (split.withColumn(out, order_time_from_parts("__time_parts"))
+            .drop("__time_parts"))
 
 
 def format_order_date(ts: ColumnOrName) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailstar import schemas
-from retailstar.functions.columns import parse_int_text, parse_order_date
+from retailstar.functions.columns import parse_int_text, with_order_time
 from retailstar.operators.joins import lookup_join
 
 LOADED = "loaded"
@@ -29,9 +29,11 @@ def type_transactions(order_feed: DataFrame, keep_text: bool = False) -> DataFra
     quantities are valid (returns). With ``keep_text`` the original order-time
     text is kept as ``order_date_text``, so a quarantine can store it.
     """
-    extra = [F.col("order_date").alias("order_date_text")] if keep_text else []
-    typed = order_feed.select(
-        "order_id", parse_order_date("order_date").alias("order_date"), "product_id",
+    timed = with_order_time(order_feed.select(*schemas.ORDER_FEED_COLUMNS), "order_date",
+                            "__order_time", keep_text="order_date_text" if keep_text else None)
+    extra = ["order_date_text"] if keep_text else []
+    typed = timed.select(
+        "order_id", F.col("__order_time").alias("order_date"), "product_id",
         "quantity_ordered", "customer_id", "file_name", "received_at", *extra)
     malformed = (F.col("order_date").isNull() | F.col("order_id").isNull()
                  | F.col("product_id").isNull() | F.col("quantity_ordered").isNull()
@@ -121,10 +123,9 @@ def rejected_transactions(typed: DataFrame, products: DataFrame, customers: Data
 
 def malformed_rows(order_feed: DataFrame) -> DataFrame:
     """Feed rows that cannot be typed, with their original values."""
-    unreadable = (parse_order_date("order_date").isNull() | F.col("order_id").isNull()
-                  | F.col("product_id").isNull() | F.col("quantity_ordered").isNull()
-                  | F.col("customer_id").isNull())
-    return order_feed.where(unreadable)
+    typed = type_transactions(order_feed, keep_text=True).where(F.col("malformed"))
+    return typed.select("order_id", F.col("order_date_text").alias("order_date"), "product_id",
+                        "quantity_ordered", "customer_id", "file_name", "received_at")
 
 
 # ---------------------------------------------------------------- uploaded feed text
@@ -145,11 +146,12 @@ def type_uploaded_lines(split_lines: DataFrame) -> DataFrame:
     typed = []
     for name, kind in UPLOADED_FIELDS:
         if kind is None:
-            typed.append(parse_order_date(name).alias(name))
+            typed.append(F.col("__order_time").alias(name))
         else:
             typed.append(parse_int_text(name, kind).alias(name))
     carried = [c for c in ("line",) if c in split_lines.columns]
-    out = split_lines.select("file_name", "line_no", *carried, *typed)
+    timed = with_order_time(split_lines, "order_date", "__order_time")
+    out = timed.select("file_name", "line_no", *carried, *typed)
     reason = None
     for name, _ in reversed(UPLOADED_FIELDS):
         reason = F.when(F.col(name).isNull(), F.lit(name)) if reason is None else \

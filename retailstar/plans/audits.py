@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailstar.functions.columns import parse_order_date
+from retailstar.functions.columns import parse_order_date, with_order_time
 from retailstar.operators import enrich
 from retailstar.operators.analytics import money
 from retailstar.plans.star import Star
@@ -49,8 +49,8 @@ def late_feed_lines(order_feed: DataFrame, lag_days: int = 1) -> DataFrame:
     Both times are read on the same local clock; rows whose order time does
     not parse are left out.
     """
-    timed = order_feed.select("file_name", "received_at",
-                              parse_order_date("order_date").alias("order_time"))
+    timed = with_order_time(order_feed.select("file_name", "received_at", "order_date"),
+                            "order_date", "order_time")
     late = timed.where(F.col("received_at") > F.col("order_time") + F.make_dt_interval(F.lit(lag_days)))
     delay = F.expr("timestampdiff(MINUTE, order_time, received_at)")
     return late.groupBy("file_name").agg(F.count(F.lit(1)).alias("late_rows"),
