@@ -90,20 +90,21 @@ def parse_order_date(text: ColumnOrName) -> Column:
 
 
 def with_order_time(df, text: str, out: str, keep_text: str | None = None):
-    """Add ``out``, the order time parsed from column ``text``, matching the text once per row.
+    """Add ``out``, the order time parsed from column ``text``, computed once per row.
 
     Catalyst pushes filters below projections by substituting the
     expression of a column, and filter conditions get no common
-    subexpression elimination; a filter on a parsed time would then repeat
-    the regular expression for every condition. The numbers are therefore
-    produced by a one-element generator, which filters are not pushed
-    through, and the time is computed from them with integer arithmetic.
-    ``keep_text`` names a column that keeps the original text, if wanted.
+    subexpression elimination: a filter on a parsed time would repeat the
+    whole parse for every condition, in one generated method. The numbers
+    and then the time are therefore each produced by a one-element
+    generator, which filters are not pushed through, so later filters read
+    a plain column. ``keep_text`` names a column that keeps the original
+    text, if wanted.
     """
     extra = [F.col(text).alias(keep_text)] if keep_text else []
     split = df.select("*", *extra, F.explode(F.array(order_time_parts(text))).alias("__time_parts"))
-    return (split.withColumn(out, order_time_from_parts("__time_parts"))
-            .drop("__time_parts"))
+    timed = split.select("*", F.explode(F.array(order_time_from_parts("__time_parts"))).alias(out))
+    return timed.drop("__time_parts")
 
 
 def format_order_date(ts: ColumnOrName) -> Column:

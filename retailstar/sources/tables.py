@@ -21,6 +21,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
     return df.select(*columns) if columns else df
 
 
+def balanced(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's task slots when its files give too few splits.
+
+    A feed delivered as one large row group scans in one task, and every
+    row-wise step after it (text parsing, typing) would run on one core. Only
+    then is the scan redistributed round-robin; a scan that already has at
+    least half as many splits as task slots is returned unchanged, so a large
+    feed pays no extra shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= slots:
+        return df.repartition(slots)
+    return df
+
+
 def product_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of the product file."""
     return read_table(spark, tables_dir, "product_file", schemas.PRODUCT_FILE_COLUMNS)
@@ -33,9 +48,9 @@ def customer_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed transaction lines, one row per delivered line."""
-    return read_table(spark, tables_dir, "order_feed", schemas.ORDER_FEED_COLUMNS)
+    return balanced(read_table(spark, tables_dir, "order_feed", schemas.ORDER_FEED_COLUMNS))
 
 
 def feed_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Physical lines of uploaded feed files."""
-    return read_table(spark, tables_dir, "feed_text", schemas.FEED_TEXT_COLUMNS)
+    return balanced(read_table(spark, tables_dir, "feed_text", schemas.FEED_TEXT_COLUMNS))
