@@ -50,7 +50,7 @@ def csv_export_frame(fact: DataFrame) -> DataFrame:
 
 
 #: CSV writer options: quote only when needed, keep blanks around text, write
-#: null as an empty field and an empty string as a quoted empty field.
+#: null as an empty field; an empty string is written as a quoted empty field.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -58,7 +58,20 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
+    "encoding": "UTF-8",
+}
+
+#: Reader options for the CSV copy. An unquoted empty field is null and a
+#: quoted empty field is an empty string: the reader maps unquoted empty fields
+#: to the null marker, a character that the writer never produces alone.
+CSV_READ_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "\u0000",
+    "multiLine": "true",
     "encoding": "UTF-8",
 }
 
@@ -75,8 +88,7 @@ def export_fact_csv(fact: DataFrame, path: str) -> None:
 def read_fact_csv(spark, path: str) -> DataFrame:
     """Read a CSV copy back with every field as text."""
     schema = T.StructType([T.StructField(c.upper(), T.StringType()) for c in schemas.FACT_COLUMNS])
-    return (spark.read.schema(schema).options(**CSV_OPTIONS)
-            .option("multiLine", "true").csv(path))
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
 def publish_view(report: DataFrame, name: str) -> DataFrame:
