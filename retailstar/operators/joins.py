@@ -2,7 +2,8 @@
 
 A dimension side is broadcast only after its size has been measured: one
 aggregate over the (already narrow) dimension computes an upper bound of its
-in-memory bytes. Above the limit the join stays a shuffle join, where
+in-memory bytes. Above the limit the join is forced to be a sort-merge join
+(estimates from compressed files must not turn it into a broadcast), where
 adaptive execution splits partitions of hot fact keys (one product can sit on
 a large share of all lines) instead of sending them to one task.
 """
@@ -50,5 +51,5 @@ def lookup_join(facts: DataFrame, dim: DataFrame, on: str | list[str], how: str
     """
     if broadcast is None:
         broadcast = fits_broadcast(dim, limit)
-    side = F.broadcast(dim) if broadcast else dim
+    side = F.broadcast(dim) if broadcast else dim.hint("merge")
     return facts.join(side, on=on, how=how)

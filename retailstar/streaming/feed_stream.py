@@ -38,11 +38,18 @@ class StreamSinks:
     ledger: str | None = None
 
 
-def sink_roots(base: str) -> StreamSinks:
-    """Conventional sink roots under one folder."""
+def sink_roots(base: str, ledger: bool = False) -> StreamSinks:
+    """Conventional sink roots under one folder.
+
+    With ``ledger`` the load also records the feed files (``file_name``) it
+    loaded and skips rows of files an earlier batch recorded, so rerunning
+    an incremental load even from a new checkpoint loads no file twice. This
+    needs every landed file to hold whole feed files.
+    """
     b = base.rstrip("/")
     return StreamSinks(fact=f"{b}/fact", rejects=f"{b}/rejects", quarantine=f"{b}/quarantine",
-                       csv=f"{b}/csv", progress=f"{b}/progress", ledger=f"{b}/loaded_files")
+                       csv=f"{b}/csv", progress=f"{b}/progress",
+                       ledger=f"{b}/loaded_files" if ledger else None)
 
 
 def snapshot_dimensions(spark: SparkSession, star: Star, path: str) -> Star:
