@@ -16,11 +16,17 @@ from pyspark.sql import SparkSession
 
 #: Settings the jobs are designed for. Adaptive execution re-plans joins and
 #: shuffle partition counts from runtime statistics and splits skewed join
-#: partitions; the parquet reader keeps zone-less timestamps zone-less.
+#: partitions. Joins are broadcast only on a measured size: the jobs measure
+#: dimensions themselves, static estimates from compressed file sizes never
+#: broadcast, and adaptive execution may still broadcast a side whose shuffle
+#: output it has measured at run time. The parquet reader keeps zone-less
+#: timestamps zone-less.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
 }

@@ -56,7 +56,8 @@ def snapshot_dimensions(spark: SparkSession, star: Star, path: str) -> Star:
     """Write the product and customer dimensions once and read them back.
 
     The stream joins this snapshot, so every micro-batch sees the same
-    dimensions however long the stream runs. Sizes are measured once here.
+    dimensions however long the stream runs. The snapshot holds the rows that
+    were measured, so the broadcast decisions carry over.
     """
     star.products.write.mode("errorifexists").parquet(f"{path}/products")
     star.customers.write.mode("errorifexists").parquet(f"{path}/customers")
@@ -64,8 +65,8 @@ def snapshot_dimensions(spark: SparkSession, star: Star, path: str) -> Star:
     customers = spark.read.parquet(f"{path}/customers")
     snap = Star(customers=customers, products=products, stores=star.stores,
                 suppliers=star.suppliers, fact=None, broadcast_limit=star.broadcast_limit)
-    snap._small["products"] = fits_broadcast(products, star.broadcast_limit)
-    snap._small["customers"] = fits_broadcast(customers, star.broadcast_limit)
+    snap._small["products"] = star.small("products")
+    snap._small["customers"] = star.small("customers")
     return snap
 
 

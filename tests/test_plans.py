@@ -41,3 +41,10 @@ def test_broadcast_only_under_the_measured_limit(spark):
     large = lookup_join(facts, dim, "k", "inner", limit=size - 1)
     assert "BroadcastHashJoin" in small._jdf.queryExecution().sparkPlan().toString()
     assert "SortMergeJoin" in large._jdf.queryExecution().sparkPlan().toString()
+
+
+@pytest.mark.parametrize("name", ["product_sales_spikes", "order_product_pairs"])
+def test_shared_subtree_runs_once(spark, data_root, name):
+    df = getattr(jobs, name)(spark, f"{data_root}/sf0.001")
+    df.collect()
+    assert "ReusedExchange" in _plan(df)
