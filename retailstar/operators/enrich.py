@@ -21,14 +21,19 @@ REJECTED = "rejected"
 MALFORMED = "malformed"
 
 
-def type_transactions(order_feed: DataFrame, keep_text: bool = False) -> DataFrame:
+def type_transactions(order_feed: DataFrame, keep_text: bool = False,
+                      on_error: str = "flag") -> DataFrame:
     """Type the landed feed: parse the order time and flag rows that cannot be loaded.
 
     A row is malformed when its order time does not parse or any of order
     id, product id, quantity or customer id is null. Zero and negative
     quantities are valid (returns). With ``keep_text`` the original order-time
     text is kept as ``order_date_text``, so a quarantine can store it.
+    ``on_error="fail"`` makes the job fail on the first malformed row instead
+    of flagging it.
     """
+    if on_error not in ("flag", "fail"):
+        raise ValueError("on_error must be 'flag' or 'fail'")
     timed = with_order_time(order_feed.select(*schemas.ORDER_FEED_COLUMNS), "order_date",
                             "__order_time", keep_text="order_date_text" if keep_text else None)
     extra = ["order_date_text"] if keep_text else []
@@ -38,6 +43,10 @@ def type_transactions(order_feed: DataFrame, keep_text: bool = False) -> DataFra
     malformed = (F.col("order_date").isNull() | F.col("order_id").isNull()
                  | F.col("product_id").isNull() | F.col("quantity_ordered").isNull()
                  | F.col("customer_id").isNull())
+    if on_error == "fail":
+        malformed = F.when(malformed, F.raise_error(F.concat(
+            F.lit("malformed feed row in "), F.coalesce(F.col("file_name"), F.lit("?")))))\
+            .otherwise(F.lit(False))
     return typed.withColumn("malformed", malformed)
 
 
@@ -149,9 +158,9 @@ def type_uploaded_lines(split_lines: DataFrame) -> DataFrame:
             typed.append(F.col("__order_time").alias(name))
         else:
             typed.append(parse_int_text(name, kind).alias(name))
-    carried = [c for c in ("line",) if c in split_lines.columns]
+    carried = [c for c in ("line_no", "line") if c in split_lines.columns]
     timed = with_order_time(split_lines, "order_date", "__order_time")
-    out = timed.select("file_name", "line_no", *carried, *typed)
+    out = timed.select("file_name", *carried, *typed)
     reason = None
     for name, _ in reversed(UPLOADED_FIELDS):
         reason = F.when(F.col(name).isNull(), F.lit(name)) if reason is None else \

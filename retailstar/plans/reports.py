@@ -22,9 +22,15 @@ from retailstar.plans.star import Star
 from retailstar.sources.sinks import publish_view
 
 
-def _with_dim_names(star: Star, fact: DataFrame, product: list[str] = (), store: bool = False,
-                    supplier_from_suppliers: bool = False) -> DataFrame:
-    """Replace the fact's name copies with names looked up in the dimensions."""
+def star_join(star: Star, fact: DataFrame, product: list[str] = (), store: bool = False,
+              supplier_from_suppliers: bool = False) -> DataFrame:
+    """Replace the fact's name copies with names looked up in the dimensions.
+
+    ``product`` lists product-dimension columns to take by product id,
+    ``store`` takes the store name by store id, ``supplier_from_suppliers``
+    takes the supplier name from the supplier dimension by supplier id.
+    Inner joins: a fact row whose key is missing from a dimension drops out.
+    """
     out = fact
     if product:
         out = out.drop(*product)
@@ -44,7 +50,7 @@ def _with_dim_names(star: Star, fact: DataFrame, product: list[str] = (), store:
 def _product_month_groups(star: Star, year: int) -> DataFrame:
     """Revenue per product name, month, weekday-or-weekend and year, within one year."""
     fact = filter_year(star.fact.select("product_id", "order_date", "total_sales"), year)
-    named = _with_dim_names(star, fact, product=["product_name"])
+    named = star_join(star, fact, product=["product_name"])
     grouped = named.groupBy(
         "product_name", calendar_part("order_date", "month").alias("month"),
         day_type("order_date").alias("sales_type"),
@@ -106,7 +112,7 @@ def supplier_contribution(star: Star) -> DataFrame:
     names from the product dimension.
     """
     fact = star.fact.select("product_id", "store_id", "total_sales")
-    named = _with_dim_names(star, fact, product=["supplier_name", "product_name"], store=True)
+    named = star_join(star, fact, product=["supplier_name", "product_name"], store=True)
     grouped = named.groupBy("store_name", "supplier_name", "product_name").agg(
         F.sum("total_sales").alias("__total"))
     return (grouped.select("store_name", "supplier_name", "product_name",
@@ -117,7 +123,7 @@ def supplier_contribution(star: Star) -> DataFrame:
 def seasonal_product_sales(star: Star) -> DataFrame:
     """Sales per product name and season, the same season of all years pooled."""
     fact = star.fact.select("product_id", "order_date", "total_sales")
-    named = _with_dim_names(star, fact, product=["product_name"])
+    named = star_join(star, fact, product=["product_name"])
     grouped = named.groupBy("product_name", season("order_date").alias("season")).agg(
         F.sum("total_sales").alias("__total"))
     return (grouped.select("product_name", money("__total").alias("total_sales"), "season")
@@ -133,7 +139,7 @@ def monthly_revenue_volatility(star: Star, year: int = 2019) -> DataFrame:
     """
     fact = filter_year(star.fact.select("product_id", "store_id", "supplier_id", "order_date",
                                         "total_sales"), year)
-    named = _with_dim_names(star, fact, product=["supplier_name"], store=True)
+    named = star_join(star, fact, product=["supplier_name"], store=True)
     grouped = named.groupBy(
         "store_id", "store_name", "supplier_id", "supplier_name",
         calendar_part("order_date", "year").alias("revenue_year"),
@@ -161,12 +167,12 @@ def product_affinity(star: Star, k: int = 5) -> DataFrame:
     groups = pairs.order_product_pairs(star.fact.select("order_id", "product_id"))
     best = top_k(groups, [F.col("frequency").desc(), F.col("order_id"), F.col("product1_id"),
                           F.col("product2_id")], k)
-    return _name_pairs(star, best).orderBy(
+    return name_product_pairs(star, best).orderBy(
         F.col("frequency").desc(), "order_id", "product1_id", "product2_id").select(
         "product1", "product2", "frequency")
 
 
-def _name_pairs(star: Star, pair_rows: DataFrame) -> DataFrame:
+def name_product_pairs(star: Star, pair_rows: DataFrame) -> DataFrame:
     """Attach product names to both sides of product pairs."""
     names = star.products.select("product_id", "product_name")
     small = star.small("products")
@@ -182,7 +188,7 @@ def cross_order_pair_frequency(star: Star, k: int = 100) -> DataFrame:
     """The k product pairs found together in the most distinct orders."""
     counts = pairs.cross_order_pairs(star.fact.select("order_id", "product_id"))
     best = top_k(counts, [F.col("order_count").desc(), F.col("product1_id"), F.col("product2_id")], k)
-    return (_name_pairs(star, best)
+    return (name_product_pairs(star, best)
             .select("product1_id", "product2_id", "product1", "product2", "order_count")
             .orderBy(F.col("order_count").desc(), "product1_id", "product2_id"))
 
@@ -195,7 +201,7 @@ def yearly_revenue_rollup(star: Star) -> DataFrame:
     supplier dimension.
     """
     fact = star.fact.select("product_id", "store_id", "supplier_id", "order_date", "total_sales")
-    named = _with_dim_names(star, fact, product=["product_name"], store=True,
+    named = star_join(star, fact, product=["product_name"], store=True,
                             supplier_from_suppliers=True)
     named = named.withColumn("revenue_year", calendar_part("order_date", "year"))
     rolled = rollup_sum(named, ["store_name", "supplier_name", "product_name", "revenue_year"],
@@ -210,7 +216,7 @@ def half_year_product_sales(star: Star, year: int = 2019) -> DataFrame:
     """Revenue and quantity per product name for each half and the whole of a year."""
     fact = filter_year(star.fact.select("product_id", "order_date", "quantity_ordered",
                                         "total_sales"), year)
-    named = _with_dim_names(star, fact, product=["product_name"]).withColumn(
+    named = star_join(star, fact, product=["product_name"]).withColumn(
         "__half", half_year("order_date"))
     first, second = F.col("__half") == 1, F.col("__half") == 2
     grouped = named.groupBy("product_name").agg(
@@ -264,7 +270,7 @@ def daily_product_spikes(star: Star, factor: int = 2) -> DataFrame:
 def store_quarterly_sales_frame(star: Star) -> DataFrame:
     """Sales per store name (from the store dimension), year and quarter; no filter, no rounding."""
     fact = star.fact.select("store_id", "order_date", "total_sales")
-    named = _with_dim_names(star, fact, store=True)
+    named = star_join(star, fact, store=True)
     grouped = named.groupBy("store_name", calendar_part("order_date", "year").alias("year"),
                             calendar_part("order_date", "quarter").alias("quarter")).agg(
         F.sum("total_sales").alias("__total"))
