@@ -275,6 +275,38 @@ SELECT gender, CAST(year(order_date) AS INT) AS year, CAST(quarter(order_date) A
 FROM fact GROUP BY gender, year, quarter
 ORDER BY gender NULLS FIRST, year, quarter"""
 
+SUPPLIER_QUARTERLY_SHARE_SQL = WAREHOUSE_CTES + """
+, g AS (
+  SELECT s.store_name, su.supplier_name, CAST(year(f.order_date) AS INT) AS year,
+         CAST(quarter(f.order_date) AS INT) AS quarter, sum(f.total_sales) AS rev
+  FROM fact f JOIN stores s ON f.store_id = s.store_id
+  JOIN suppliers su ON f.supplier_id = su.supplier_id
+  GROUP BY s.store_name, su.supplier_name, year, quarter
+), t AS (
+  SELECT *, sum(rev) OVER (PARTITION BY store_name, year, quarter) AS total FROM g
+)
+SELECT store_name, supplier_name, year, quarter, CAST(rev AS DOUBLE) AS revenue,
+       CAST(total AS DOUBLE) AS store_revenue,
+       CASE WHEN total <> 0 THEN
+         round_even(CAST(rev AS DOUBLE) / CAST(total AS DOUBLE) * 100.0 * 100.0, 0) / 100.0 + 0.0
+       END AS share_pct
+FROM t"""
+
+CUSTOMER_FIRST_PURCHASE_SQL = WAREHOUSE_CTES + """
+, ranked AS (
+  SELECT customer_id, order_date, order_id, product_id, store_id,
+         row_number() OVER (PARTITION BY customer_id
+                            ORDER BY order_date, product_id, store_id, order_id) AS rn,
+         count(*) OVER (PARTITION BY customer_id) AS lines
+  FROM fact
+), orders AS (
+  SELECT customer_id, count(DISTINCT order_id) AS orders FROM fact GROUP BY customer_id
+)
+SELECT r.customer_id, r.order_date AS first_order_time, r.order_id AS first_order_id,
+       r.product_id AS first_product_id, r.store_id AS first_store_id,
+       CAST(r.lines AS BIGINT) AS lines, CAST(o.orders AS BIGINT) AS orders
+FROM ranked r JOIN orders o ON r.customer_id = o.customer_id WHERE r.rn = 1"""
+
 FEED_RECONCILIATION_SQL = WAREHOUSE_CTES + """
 , c AS (
   SELECT t.file_name,
@@ -371,6 +403,8 @@ BY_QUERY = {
     "store_quarterly_sales": STORE_QUARTERLY_SALES_SQL,
     "stream_store_quarterly_sales": STORE_QUARTERLY_SALES_SQL,
     "revenue_by_gender_quarter": REVENUE_BY_GENDER_QUARTER_SQL,
+    "supplier_quarterly_share": SUPPLIER_QUARTERLY_SHARE_SQL,
+    "customer_first_purchase": CUSTOMER_FIRST_PURCHASE_SQL,
     "feed_reconciliation": FEED_RECONCILIATION_SQL,
     "repeated_feed_lines": REPEATED_FEED_LINES_SQL,
     "late_feed_lines": LATE_FEED_LINES_SQL,

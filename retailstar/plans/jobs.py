@@ -145,6 +145,8 @@ monthly_top_products = _report(reports.monthly_top_products)
 cross_order_pair_frequency = _report(reports.cross_order_pair_frequency)
 daily_product_spikes = _report(reports.daily_product_spikes)
 revenue_by_gender_quarter = _report(reports.revenue_by_gender_quarter)
+supplier_quarterly_share = _report(reports.supplier_quarterly_share)
+customer_first_purchase = _report(reports.customer_first_purchase)
 approx_distinct_customers_by_store_quarter = _report(reports.approx_distinct_customers_by_store_quarter)
 approx_line_total_quantiles = _report(reports.approx_line_total_quantiles)
 fact_row_count = _report(reports.fact_row_count)

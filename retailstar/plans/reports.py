@@ -8,7 +8,7 @@ exact decimals turned into doubles once; rounding is half to even.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailstar.functions.columns import (
@@ -285,6 +285,52 @@ def store_quarterly_sales(star: Star, view_name: str = "store_quarterly_sales")
     return publish_view(store_quarterly_sales_frame(star), view_name)
 
 
+def supplier_quarterly_share(star: Star) -> DataFrame:
+    """Each supplier's revenue per store, year and quarter, and its share of the store's quarter.
+
+    Store names come from the store dimension and supplier names from the
+    supplier dimension. ``share_pct`` is the supplier's exact revenue over
+    the store's exact quarterly revenue, times 100, rounded half to even to
+    two places; null when the store's quarter sums to 0. The store total is
+    a window over already grouped rows, so a partition holds one store's
+    suppliers for one quarter.
+    """
+    fact = star.fact.select("store_id", "supplier_id", "order_date", "total_sales")
+    named = star_join(star, fact, store=True, supplier_from_suppliers=True)
+    grouped = named.groupBy("store_name", "supplier_name",
+                            calendar_part("order_date", "year").alias("year"),
+                            calendar_part("order_date", "quarter").alias("quarter")).agg(
+        F.sum("total_sales").alias("__revenue"))
+    store_total = F.sum("__revenue").over(Window.partitionBy("store_name", "year", "quarter"))
+    with_total = grouped.withColumn("__store_total", store_total)
+    share = F.try_divide(money("__revenue"), money("__store_total")) * F.lit(100.0)
+    return (with_total.select(
+        "store_name", "supplier_name", "year", "quarter", money("__revenue").alias("revenue"),
+        money("__store_total").alias("store_revenue"),
+        F.when(F.col("__store_total") != 0, round_half_even(share, 2)).alias("share_pct"))
+        .orderBy("store_name", "year", "quarter", F.col("revenue").desc(),
+                 F.col("supplier_name").asc_nulls_first()))
+
+
+def customer_first_purchase(star: Star) -> DataFrame:
+    """Each buying customer's first purchase, with the customer's line and order counts.
+
+    The first line is the earliest order time; ties go to the smaller
+    product id, then store id, then order id. The choice is a ``min`` over a
+    struct in a hash aggregate that combines map-side, so a shared account
+    on a large share of the orders is reduced within each task.
+    """
+    fact = star.fact.select("customer_id", "order_id", "order_date", "product_id", "store_id")
+    first = F.min(F.struct("order_date", "product_id", "store_id", "order_id")).alias("__first")
+    grouped = fact.groupBy("customer_id").agg(
+        first, F.count(F.lit(1)).alias("lines"), F.count_distinct("order_id").alias("orders"))
+    return grouped.select(
+        "customer_id", F.col("__first.order_date").alias("first_order_time"),
+        F.col("__first.order_id").alias("first_order_id"),
+        F.col("__first.product_id").alias("first_product_id"),
+        F.col("__first.store_id").alias("first_store_id"), "lines", "orders")
+
+
 def revenue_by_gender_quarter(star: Star) -> DataFrame:
     """Revenue, units and lines per gender value as stored in the fact, year and quarter."""
     fact = star.fact.select("gender", "order_date", "quantity_ordered", "total_sales")

@@ -39,6 +39,8 @@ JOBS = {
     "daily_product_spikes": jobs.daily_product_spikes,
     "store_quarterly_sales": jobs.store_quarterly_sales,
     "revenue_by_gender_quarter": jobs.revenue_by_gender_quarter,
+    "supplier_quarterly_share": jobs.supplier_quarterly_share,
+    "customer_first_purchase": jobs.customer_first_purchase,
     "feed_reconciliation": jobs.feed_reconciliation,
     "repeated_feed_lines": jobs.repeated_feed_lines,
     "late_feed_lines": jobs.late_feed_lines,

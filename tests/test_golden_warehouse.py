@@ -133,3 +133,10 @@ def test_laws_hold(star):
     assert sum(r[3] for r in _rows(reports.store_quarterly_sales_frame(star))) == pytest.approx(float(total))
     for r in _rows(reports.half_year_product_sales(star, 2019)):
         assert r[1] + r[3] == pytest.approx(r[5]) and r[2] + r[4] == r[6]
+
+
+def test_supplier_quarterly_share(star):
+    rows = _rows(reports.supplier_quarterly_share(star))
+    assert ("Store A", "Other Co", 2019, 1, 60.5, 60.5, 100.0) in rows
+    assert ("Store B", "Cups, Inc.", 2020, 1, 5.0, 5.0, 100.0) in rows
+    assert len(rows) == 5
