@@ -187,7 +187,8 @@ def _outputs(database: str, location: str) -> warehouse.LoadOutputs:
     return warehouse.LoadOutputs(fact_table=f"{database}.sales_fact",
                                  reject_path=f"{location}/rejects",
                                  quarantine_path=f"{location}/quarantine",
-                                 csv_path=f"{location}/fact_csv")
+                                 csv_path=f"{location}/fact_csv",
+                                 staging_path=f"{location}/staging")
 
 
 def load_sales_fact(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,12 +90,28 @@ def table_counts(spark: SparkSession, database: str) -> DataFrame:
 
 @dataclass
 class LoadOutputs:
-    """Where a load job writes: the fact table and the three side outputs."""
+    """Where a load job writes: the fact table, the three side outputs and its staging folder.
+
+    The staging folder must not exist yet; it lies in shared storage and
+    holds this run's classified feed.
+    """
 
     fact_table: str
     reject_path: str
     quarantine_path: str
     csv_path: str
+    staging_path: str
+
+
+def stage_classified(classified: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write a classified feed once, partitioned by outcome, and read it back.
+
+    Every output of a load then reads this table instead of recomputing the
+    typing and lookups; it also cuts the lineage, so a lost executor costs a
+    re-read of the staged files rather than a rerun of the whole plan.
+    """
+    classified.write.mode(mode).partitionBy("outcome").parquet(path)
+    return classified.sparkSession.read.schema(classified.schema).parquet(path)
 
 
 @dataclass
@@ -114,22 +129,20 @@ def load_sales_fact(order_feed: DataFrame, star: Star, outputs: LoadOutputs) ->
     Matched rows are appended to the fact table (partitioned by order
     year), rows with unknown keys go to the reject output, malformed rows go
     with their original values to the quarantine, and this run's fact rows
-    replace the CSV copy. The classified feed is persisted once and read by
-    all four writes. Nothing is deduplicated, so a rerun appends again.
+    replace the CSV copy. The classified feed is staged once (see
+    :func:`stage_classified`) and read by all four writes. Nothing is
+    deduplicated, so a rerun appends again.
     """
     typed = enrich.type_transactions(order_feed, keep_text=True)
     classified = enrich.classify_feed(typed, star.products, star.customers,
                                       star.small("products"), star.small("customers"))
-    classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        enrich.quarantined_rows(classified).write.mode("append").parquet(outputs.quarantine_path)
-        enrich.rejected_rows(classified).write.mode("append").parquet(outputs.reject_path)
-        fact = enrich.loaded_rows(classified)
-        sinks.append_fact(fact, outputs.fact_table)
-        sinks.export_fact_csv(fact, outputs.csv_path)
-        counts = outcome_counts(classified).first()
-    finally:
-        classified.unpersist()
+    staged = stage_classified(classified, outputs.staging_path)
+    enrich.quarantined_rows(staged).write.mode("append").parquet(outputs.quarantine_path)
+    enrich.rejected_rows(staged).write.mode("append").parquet(outputs.reject_path)
+    fact = enrich.loaded_rows(staged)
+    sinks.append_fact(fact, outputs.fact_table)
+    sinks.export_fact_csv(fact, outputs.csv_path)
+    counts = outcome_counts(staged).first()
     return LoadCounts(int(counts["rows_loaded"]), int(counts["rows_rejected"]),
                       int(counts["rows_malformed"]))
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +19,7 @@ from retailstar import schemas
 from retailstar.operators import enrich
 from retailstar.operators.joins import fits_broadcast
 from retailstar.plans.star import Star
+from retailstar.plans.warehouse import outcome_counts, stage_classified
 from retailstar.session import list_dir
 from retailstar.sources import sinks
 
@@ -35,6 +35,7 @@ class StreamSinks:
     quarantine: str
     csv: str
     progress: str
+    staging: str
     ledger: str | None = None
 
 
@@ -48,7 +49,7 @@ def sink_roots(base: str, ledger: bool = False) -> StreamSinks:
     """
     b = base.rstrip("/")
     return StreamSinks(fact=f"{b}/fact", rejects=f"{b}/rejects", quarantine=f"{b}/quarantine",
-                       csv=f"{b}/csv", progress=f"{b}/progress",
+                       csv=f"{b}/csv", progress=f"{b}/progress", staging=f"{b}/staging",
                        ledger=f"{b}/loaded_files" if ledger else None)
 
 
@@ -136,19 +137,15 @@ def feed_batch_writer(star: Star, roots: StreamSinks):
         typed = enrich.type_transactions(batch, keep_text=True)
         classified = enrich.classify_feed(typed, star.products, star.customers,
                                           star.small("products"), star.small("customers"))
-        classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            _write_outcomes(classified, roots, batch_id)
-            if roots.ledger:
-                (classified.select("file_name").distinct()
-                 .write.mode("overwrite").parquet(_batch_dir(roots.ledger, batch_id)))
-        finally:
-            classified.unpersist()
+        staged = stage_classified(classified, _batch_dir(roots.staging, batch_id), "overwrite")
+        _write_outcomes(staged, roots, batch_id)
+        if roots.ledger:
+            (staged.select("file_name").distinct()
+             .write.mode("overwrite").parquet(_batch_dir(roots.ledger, batch_id)))
     return write_batch
 
 
 def _write_outcomes(classified: DataFrame, roots: StreamSinks, batch_id: int) -> None:
-    from retailstar.plans.warehouse import outcome_counts
     fact = enrich.loaded_rows(classified)
     (sinks.with_order_year(fact).write.mode("overwrite").partitionBy("order_year")
      .parquet(_batch_dir(roots.fact, batch_id)))
@@ -203,20 +200,18 @@ def upload_batch_writer(star: Star, roots: StreamSinks):
     from retailstar.plans.uploads import classify_uploaded
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_uploaded(batch, star).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            fact = enrich.loaded_rows(classified)
-            (sinks.with_order_year(fact).write.mode("overwrite").partitionBy("order_year")
-             .parquet(_batch_dir(roots.fact, batch_id)))
-            (classified.where(F.col("outcome") == enrich.MALFORMED)
-             .select("file_name", "line_no", "line", "reason")
-             .write.mode("overwrite").parquet(_batch_dir(roots.quarantine, batch_id)))
-            (classified.where(F.col("outcome") == enrich.REJECTED)
-             .select("file_name", "line_no", "order_id", "order_date", "product_id",
-                     "quantity_ordered", "customer_id", "missing_product", "missing_customer")
-             .write.mode("overwrite").parquet(_batch_dir(roots.rejects, batch_id)))
-        finally:
-            classified.unpersist()
+        classified = stage_classified(classify_uploaded(batch, star),
+                                      _batch_dir(roots.staging, batch_id), "overwrite")
+        fact = enrich.loaded_rows(classified)
+        (sinks.with_order_year(fact).write.mode("overwrite").partitionBy("order_year")
+         .parquet(_batch_dir(roots.fact, batch_id)))
+        (classified.where(F.col("outcome") == enrich.MALFORMED)
+         .select("file_name", "line_no", "line", "reason")
+         .write.mode("overwrite").parquet(_batch_dir(roots.quarantine, batch_id)))
+        (classified.where(F.col("outcome") == enrich.REJECTED)
+         .select("file_name", "line_no", "order_id", "order_date", "product_id",
+                 "quantity_ordered", "customer_id", "missing_product", "missing_customer")
+         .write.mode("overwrite").parquet(_batch_dir(roots.rejects, batch_id)))
     return write_batch
 
 

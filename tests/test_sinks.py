@@ -53,11 +53,12 @@ def test_build_warehouse_reset_and_fact_appends(spark, scratch):
                                                       scratch, reset=True).collect()))
     assert again == counts
     star = star_from_catalog(spark, db)
-    outputs = warehouse.LoadOutputs(f"{db}.sales_fact", f"{scratch}/rejects", f"{scratch}/quarantine",
-                                    f"{scratch}/csv")
-    first = warehouse.load_sales_fact(feed, star, outputs)
+    def outputs(run):
+        return warehouse.LoadOutputs(f"{db}.sales_fact", f"{scratch}/rejects", f"{scratch}/quarantine",
+                                     f"{scratch}/csv", f"{scratch}/staging-{run}")
+    first = warehouse.load_sales_fact(feed, star, outputs(1))
     assert (first.rows_loaded, first.rows_rejected, first.rows_malformed) == (9, 2, 0)
-    warehouse.load_sales_fact(feed, star, outputs)
+    warehouse.load_sales_fact(feed, star, outputs(2))
     spark.catalog.refreshTable(f"{db}.sales_fact")
     stored = spark.table(f"{db}.sales_fact")
     assert stored.count() == 18
