@@ -103,6 +103,16 @@ SELECT *, CAST(year(order_date) AS INT) AS order_year FROM fact
 UNION ALL
 SELECT *, CAST(year(order_date) AS INT) AS order_year FROM fact"""
 
+EXPORT_FACT_CSV_SQL = WAREHOUSE_CTES + """
+SELECT CAST(customer_id AS VARCHAR) AS CUSTOMER_ID, customer_name AS CUSTOMER_NAME,
+       gender AS GENDER, CAST(product_id AS VARCHAR) AS PRODUCT_ID, product_name AS PRODUCT_NAME,
+       CAST(price AS VARCHAR) AS PRICE, CAST(supplier_id AS VARCHAR) AS SUPPLIER_ID,
+       supplier_name AS SUPPLIER_NAME, CAST(store_id AS VARCHAR) AS STORE_ID,
+       store_name AS STORE_NAME, CAST(order_id AS VARCHAR) AS ORDER_ID,
+       strftime(order_date, '%Y-%m-%d %H:%M:%S') AS ORDER_DATE,
+       CAST(quantity_ordered AS VARCHAR) AS QUANTITY_ORDERED, CAST(total_sales AS VARCHAR) AS TOTAL_SALES
+FROM fact"""
+
 FACT_ROW_COUNT_SQL = WAREHOUSE_CTES + "SELECT CAST(count(*) AS BIGINT) AS row_count FROM fact"
 
 LOAD_PROGRESS_SQL = WAREHOUSE_CTES + """
@@ -387,6 +397,7 @@ BY_QUERY = {
     "incremental_file_load": STORED_FACT_SQL,
     "load_progress": LOAD_PROGRESS_SQL,
     "fact_row_count": FACT_ROW_COUNT_SQL,
+    "export_fact_csv": EXPORT_FACT_CSV_SQL,
     "top_product_revenue": TOP_PRODUCT_REVENUE_SQL,
     "monthly_top_products": MONTHLY_TOP_PRODUCTS_SQL,
     "store_quarterly_growth": STORE_QUARTERLY_GROWTH_SQL,
