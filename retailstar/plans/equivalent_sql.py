@@ -381,6 +381,31 @@ SELECT 'customer_file' AS source, line_no, key_id, kept_line_no FROM c WHERE lin
 UNION ALL
 SELECT 'product_file' AS source, line_no, key_id, kept_line_no FROM p WHERE line_no > kept_line_no"""
 
+BUILD_WAREHOUSE_SQL = WAREHOUSE_CTES + """
+SELECT 'customers' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM customers
+UNION ALL SELECT 'products', CAST(count(*) AS BIGINT) FROM products
+UNION ALL SELECT 'stores', CAST(count(*) AS BIGINT) FROM stores
+UNION ALL SELECT 'suppliers', CAST(count(*) AS BIGINT) FROM suppliers
+UNION ALL SELECT 'sales_fact', CAST(0 AS BIGINT)"""
+
+#: The ten reports a warehouse run publishes, with the statement of each.
+_PUBLISHED_REPORTS = {
+    "top_product_revenue": TOP_PRODUCT_REVENUE_SQL,
+    "store_quarterly_growth": STORE_QUARTERLY_GROWTH_SQL,
+    "supplier_contribution": SUPPLIER_CONTRIBUTION_SQL,
+    "seasonal_product_sales": SEASONAL_PRODUCT_SALES_SQL,
+    "monthly_revenue_volatility": MONTHLY_REVENUE_VOLATILITY_SQL,
+    "product_affinity": PRODUCT_AFFINITY_SQL,
+    "yearly_revenue_rollup": YEARLY_REVENUE_ROLLUP_SQL,
+    "half_year_product_sales": HALF_YEAR_PRODUCT_SALES_SQL,
+    "product_sales_spikes": PRODUCT_SALES_SPIKES_SQL,
+    "store_quarterly_sales": STORE_QUARTERLY_SALES_SQL,
+}
+
+WAREHOUSE_REPORTS_RUN_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, CAST(count(*) AS BIGINT) AS row_count FROM ({sql})"
+    for name, sql in _PUBLISHED_REPORTS.items())
+
 #: Queries whose result a statement states, by query name.
 BY_QUERY = {
     "load_customers": LOAD_CUSTOMERS_SQL,
@@ -397,6 +422,8 @@ BY_QUERY = {
     "incremental_file_load": STORED_FACT_SQL,
     "load_progress": LOAD_PROGRESS_SQL,
     "fact_row_count": FACT_ROW_COUNT_SQL,
+    "build_warehouse": BUILD_WAREHOUSE_SQL,
+    "warehouse_reports_run": WAREHOUSE_REPORTS_RUN_SQL,
     "export_fact_csv": EXPORT_FACT_CSV_SQL,
     "top_product_revenue": TOP_PRODUCT_REVENUE_SQL,
     "monthly_top_products": MONTHLY_TOP_PRODUCTS_SQL,
