@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 
 from retailstar import schemas
+from retailstar.operators import dimensions
 from retailstar.plans import warehouse
 from retailstar.plans.star import star_from_catalog
 from retailstar.sources import sinks
@@ -76,3 +77,23 @@ def test_store_conflict_fails_before_writing(spark, scratch):
     with pytest.raises(Exception):
         warehouse.build_warehouse(spark, customer_file, bad, "golden_bad", scratch, reset=True)
     assert not spark.catalog.tableExists("golden_bad.products")
+
+
+def test_merge_delivery_into_tables_in_place(spark, scratch):
+    customer_file, product_file, _ = golden.frames(spark)
+    db = "golden_merge"
+    warehouse.build_warehouse(spark, customer_file.where("line_no <= 2"),
+                              product_file.where("line_no <= 3"), db, scratch, reset=True)
+    for _ in range(2):
+        customers = warehouse.merge_into_dimension(
+            spark, db, "customers", customer_file.where("line_no > 2"), "customer_id",
+            dimensions.load_customers)
+        products = warehouse.merge_into_dimension(
+            spark, db, "products", product_file.where("line_no > 3"), "product_id",
+            dimensions.load_products)
+    assert sorted(map(tuple, customers.collect())) == [(1, "Ada", "Female"), (2, "Lee, Sam", "Male")]
+    names = sorted(r["product_name"] for r in products.collect())
+    assert names == ["Desk", "Lamp", "Mug"]
+    warehouse.rederive_stores_and_suppliers(spark, db, scratch)
+    assert sorted(map(tuple, spark.table(f"{db}.stores").collect())) == [(1, "Store A"), (2, "Store B")]
+    assert sorted(map(tuple, spark.table(f"{db}.suppliers").collect())) == [(1, "Other Co"), (2, "Cups, Inc.")]
