@@ -21,8 +21,7 @@ _FIXED_WIDTH = 16
 _ROW_OVERHEAD = 24
 
 
-def measured_bytes(df: DataFrame) -> int:
-    """An upper bound of the bytes ``df`` takes when broadcast, computed on the cluster."""
+def _row_bytes(df: DataFrame):
     widths = []
     for field in df.schema.fields:
         if isinstance(field.dataType, (T.StringType, T.BinaryType)):
@@ -32,10 +31,25 @@ def measured_bytes(df: DataFrame) -> int:
     row = F.lit(_ROW_OVERHEAD)
     for w in widths:
         row = row + w
-    total = df.agg(F.coalesce(F.sum(row.cast("long")), F.lit(0)).alias("b")).first()
+    return F.coalesce(F.sum(row.cast("long")), F.lit(0))
+
+
+def measured_bytes(df: DataFrame) -> int:
+    """An upper bound of the bytes ``df`` takes when broadcast, computed on the cluster."""
+    total = df.agg(_row_bytes(df).alias("b")).first()
     return int(total["b"]) if total is not None else 0
 
 
+def measured_bytes_of(frames: dict[str, DataFrame]) -> dict[str, int]:
+    """:func:`measured_bytes` of several DataFrames, computed in one job."""
+    parts = [df.agg(_row_bytes(df).alias("b")).select(F.lit(name).alias("name"), "b")
+             for name, df in frames.items()]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    return {r["name"]: int(r["b"]) for r in union.collect()}
+
+
 def fits_broadcast(df: DataFrame, limit: int = DEFAULT_BROADCAST_LIMIT) -> bool:
     """Whether ``df`` is proven small enough to broadcast."""
     return measured_bytes(df) <= limit

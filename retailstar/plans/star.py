@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from retailstar.operators import dimensions, enrich
-from retailstar.operators.joins import DEFAULT_BROADCAST_LIMIT, fits_broadcast
+from retailstar.operators.joins import DEFAULT_BROADCAST_LIMIT, fits_broadcast, measured_bytes_of
 from retailstar.sources import tables
 
 
@@ -36,6 +36,13 @@ class Star:
             self._small[name] = fits_broadcast(getattr(self, name), self.broadcast_limit)
         return self._small[name]
 
+    def measure(self, names: list[str]) -> None:
+        """Measure several dimensions in one job and remember which are small."""
+        todo = {n: getattr(self, n) for n in names if n not in self._small}
+        if todo:
+            for name, size in measured_bytes_of(todo).items():
+                self._small[name] = size <= self.broadcast_limit
+
     def with_fact(self, fact: DataFrame) -> "Star":
         """The same dimensions over another fact."""
         return Star(self.customers, self.products, self.stores, self.suppliers, fact,
@@ -58,6 +65,7 @@ def star_from_tables(spark: SparkSession, tables_dir: str) -> Star:
     """The star over the raw tables: dimensions loaded, feed typed and enriched."""
     dims = dimensions_from_tables(spark, tables_dir)
     star = Star(fact=None, **dims)
+    star.measure(["products", "customers", "stores", "suppliers"])
     typed = enrich.type_transactions(tables.order_feed(spark, tables_dir))
     star.fact = enrich.enrich_transactions(typed, star.products, star.customers,
                                            star.small("products"), star.small("customers"))
