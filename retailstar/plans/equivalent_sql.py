@@ -381,6 +381,78 @@ SELECT 'customer_file' AS source, line_no, key_id, kept_line_no FROM c WHERE lin
 UNION ALL
 SELECT 'product_file' AS source, line_no, key_id, kept_line_no FROM p WHERE line_no > kept_line_no"""
 
+#: Uploaded feed lines split into text fields: one trailing carriage return removed, line 1 of
+#: each file and blank lines dropped; a comma followed by an even number of double quotes up to
+#: the end of the line separates fields (it lies outside quotes); a field wholly enclosed in
+#: quotes loses them, a doubled quote inside standing for one.
+_UPLOAD_SPLIT_CTES = r"""
+upload_body AS (
+  SELECT file_name, line_no, line, regexp_replace(line, '\r$', '') AS text
+  FROM feed_text WHERE line_no <> 1
+), upload_kept AS (
+  SELECT *, string_split(text, '') AS ch FROM upload_body WHERE NOT regexp_matches(text, '^\s*$')
+), upload_marked AS (
+  SELECT file_name, line_no, line,
+         string_split(array_to_string(list_transform(range(1, len(ch) + 1), lambda i:
+           CASE WHEN ch[i] = ',' AND len(list_filter(ch[i + 1:], lambda c: c = '"')) % 2 = 0
+                THEN chr(31) ELSE ch[i] END), ''), chr(31)) AS raw
+  FROM upload_kept
+), upload_fields AS (
+  SELECT file_name, line_no, line,
+         list_transform(raw, lambda f: CASE WHEN regexp_matches(f, '^"(?s:.*)"$')
+                                            THEN replace(f[2:len(f) - 1], '""', '"') ELSE f END) AS f
+  FROM upload_marked
+), uploaded AS (
+  SELECT file_name, line_no, line, f[1] AS order_id_text,
+         CASE WHEN len(f) >= 2 THEN f[2] END AS order_date_text,
+         CASE WHEN len(f) >= 3 THEN f[3] END AS product_id_text,
+         CASE WHEN len(f) >= 4 THEN f[4] END AS quantity_text,
+         CASE WHEN len(f) >= 5 THEN f[5] END AS customer_id_text
+  FROM upload_fields
+)"""
+
+
+def _int_text(col: str, kind: str) -> str:
+    return (f"(CASE WHEN regexp_matches({col}, '^[ \t]*-?[0-9]+[ \t]*$') "
+            f"THEN TRY_CAST(trim({col}, ' ' || chr(9)) AS {kind}) END)")
+
+
+READ_TRANSACTIONS_SQL = "WITH " + _UPLOAD_SPLIT_CTES + """
+SELECT file_name, line_no, order_id_text AS order_id, order_date_text AS order_date,
+       product_id_text AS product_id, quantity_text AS quantity_ordered,
+       customer_id_text AS customer_id
+FROM uploaded"""
+
+_UPLOADED_TYPED_SQL = WAREHOUSE_CTES + ", " + _UPLOAD_SPLIT_CTES + f"""
+, uploaded_values AS (
+  SELECT file_name, line_no, line, {_int_text("order_id_text", "BIGINT")} AS order_id,
+         {_parse_time("order_date_text")} AS order_date,
+         {_int_text("product_id_text", "BIGINT")} AS product_id,
+         {_int_text("quantity_text", "INTEGER")} AS quantity_ordered,
+         {_int_text("customer_id_text", "BIGINT")} AS customer_id
+  FROM uploaded
+), uploaded_typed AS (
+  SELECT *, CASE WHEN order_id IS NULL THEN 'order_id' WHEN order_date IS NULL THEN 'order_date'
+                 WHEN product_id IS NULL THEN 'product_id'
+                 WHEN quantity_ordered IS NULL THEN 'quantity_ordered'
+                 WHEN customer_id IS NULL THEN 'customer_id' END AS reason
+  FROM uploaded_values
+)
+"""
+
+LOAD_UPLOADED_FEED_SQL = _UPLOADED_TYPED_SQL + """
+SELECT c.customer_id, c.customer_name, c.gender, p.product_id, p.product_name,
+       p.product_price AS price, p.supplier_id, p.supplier_name, p.store_id, p.store_name,
+       u.order_id, u.order_date, u.quantity_ordered,
+       CAST(abs(p.product_price) * u.quantity_ordered AS DECIMAL(21,2)) AS total_sales
+FROM uploaded_typed u
+JOIN products p ON u.product_id = p.product_id
+JOIN customers c ON u.customer_id = c.customer_id
+WHERE u.reason IS NULL"""
+
+UPLOADED_LINE_QUARANTINE_SQL = _UPLOADED_TYPED_SQL + """
+SELECT file_name, line_no, line, reason FROM uploaded_typed WHERE reason IS NOT NULL"""
+
 BUILD_WAREHOUSE_SQL = WAREHOUSE_CTES + """
 SELECT 'customers' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM customers
 UNION ALL SELECT 'products', CAST(count(*) AS BIGINT) FROM products
@@ -423,6 +495,10 @@ BY_QUERY = {
     "load_progress": LOAD_PROGRESS_SQL,
     "fact_row_count": FACT_ROW_COUNT_SQL,
     "build_warehouse": BUILD_WAREHOUSE_SQL,
+    "read_transactions": READ_TRANSACTIONS_SQL,
+    "load_uploaded_feed": LOAD_UPLOADED_FEED_SQL,
+    "stream_uploaded_feed": LOAD_UPLOADED_FEED_SQL,
+    "uploaded_line_quarantine": UPLOADED_LINE_QUARANTINE_SQL,
     "warehouse_reports_run": WAREHOUSE_REPORTS_RUN_SQL,
     "export_fact_csv": EXPORT_FACT_CSV_SQL,
     "top_product_revenue": TOP_PRODUCT_REVENUE_SQL,
