@@ -108,8 +108,8 @@ def with_order_time(df, text: str, out: str, keep_text: str | None = None):
 
 
 def format_order_date(ts: ColumnOrName) -> Column:
-    """Render a timestamp as ``yyyy-MM-dd HH:mm:ss``."""
-    return F.date_format(_col(ts), "yyyy-MM-dd HH:mm:ss")
+    """Render a zone-less timestamp as ``yyyy-MM-dd HH:mm:ss``, whatever the session's time zone."""
+    return F.substring_index(_col(ts).cast("timestamp_ntz").cast("string"), ".", 1)
 
 
 def year_range(ts: ColumnOrName, year: int) -> Column:

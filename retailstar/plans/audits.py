@@ -52,7 +52,7 @@ def late_feed_lines(order_feed: DataFrame, lag_days: int = 1) -> DataFrame:
     timed = with_order_time(order_feed.select("file_name", "received_at", "order_date"),
                             "order_date", "order_time")
     late = timed.where(F.col("received_at") > F.col("order_time") + F.make_dt_interval(F.lit(lag_days)))
-    delay = F.expr("timestampdiff(MINUTE, order_time, received_at)")
+    delay = (F.col("received_at") - F.col("order_time")).cast("interval minute")
     return late.groupBy("file_name").agg(F.count(F.lit(1)).alias("late_rows"),
                                          F.max(delay).cast("bigint").alias("max_delay_minutes"))
 

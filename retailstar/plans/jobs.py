@@ -22,34 +22,53 @@ from retailstar.sources.text_feed import read_transactions as split_feed_text
 # ---------------------------------------------------------------- dimensions
 
 
-def load_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The customer dimension: first line per customer id."""
-    return dimensions.load_customers(tables.customer_file(spark, tables_dir))
+def _products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dimensions.load_products(tables.product_file(spark, tables_dir))
 
 
-def load_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The product dimension: first line per product id, prices as decimals."""
-    return dimensions.load_products(tables.product_file(spark, tables_dir))
+def _written(spark: SparkSession, location: str | None, **frames: DataFrame) -> DataFrame:
+    """Write each frame as a table under a database of its own and read the first one back."""
+    location = location or new_work_dir(spark, "dimension")
+    database = f"retail_{location.rsplit('-', 1)[-1]}"
+    warehouse.create_database(spark, database, location)
+    for table, frame in frames.items():
+        warehouse.save_table(frame, database, table, f"{location}/{table}")
+    return spark.table(f"{database}.{next(iter(frames))}")
+
+
+def load_customers(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Write the customer dimension, the first line per customer id, and read it back."""
+    return _written(spark, location, customers=dimensions.load_customers(tables.customer_file(spark, tables_dir)))
+
+
+def load_products(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Write the product dimension, the first line per product id, and read it back.
+
+    Lines whose price text is unreadable go to the table ``unreadable_prices`` beside it.
+    """
+    lines = tables.product_file(spark, tables_dir)
+    return _written(spark, location, products=dimensions.load_products(lines),
+                    unreadable_prices=dimensions.unreadable_price_lines(lines))
 
 
-def derive_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The store dimension; fails when a store id has two names."""
-    return dimensions.derive_stores(load_products(spark, tables_dir))
+def derive_stores(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Write the store dimension and read it back; fails when a store id has two names."""
+    return _written(spark, location, stores=dimensions.derive_stores(_products(spark, tables_dir)))
 
 
-def derive_suppliers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The supplier dimension: one name per id, from its lowest product id."""
-    return dimensions.derive_suppliers(load_products(spark, tables_dir))
+def derive_suppliers(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Write the supplier dimension, one name per id from its lowest product id, and read it back."""
+    return _written(spark, location, suppliers=dimensions.derive_suppliers(_products(spark, tables_dir)))
 
 
 def store_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store ids that carry more than one store name."""
-    return dimensions.store_name_conflicts(load_products(spark, tables_dir))
+    return dimensions.store_name_conflicts(_products(spark, tables_dir))
 
 
 def supplier_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Supplier ids that carry more than one name, with the name kept."""
-    return dimensions.supplier_name_conflicts(load_products(spark, tables_dir))
+    return dimensions.supplier_name_conflicts(_products(spark, tables_dir))
 
 
 def dropped_dimension_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -254,8 +254,7 @@ def product_sales_spikes(star: Star, factor: int = 2) -> DataFrame:
     """
     out = _spikes(star, F.col("order_date"), "order_date", factor)
     return (out.select("product_name", "order_date", F.col("__sales_d").alias("daily_sales"),
-                       F.col("__avg").alias("daily_avg_sales"), "sales_flag", "product_id")
-            .orderBy("product_name", "order_date", "product_id").drop("product_id"))
+                       F.col("__avg").alias("daily_avg_sales"), "sales_flag"))
 
 
 def daily_product_spikes(star: Star, factor: int = 2) -> DataFrame:
@@ -263,8 +262,7 @@ def daily_product_spikes(star: Star, factor: int = 2) -> DataFrame:
     out = _spikes(star, F.to_date("order_date"), "order_day", factor)
     return (out.select("product_id", "product_name", "order_day",
                        F.col("__sales_d").alias("day_sales"), F.col("__avg").alias("avg_day_sales"),
-                       "sales_flag")
-            .orderBy("product_id", "order_day"))
+                       "sales_flag"))
 
 
 def store_quarterly_sales_frame(star: Star) -> DataFrame:

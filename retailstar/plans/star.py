@@ -65,7 +65,7 @@ def star_from_tables(spark: SparkSession, tables_dir: str) -> Star:
     """The star over the raw tables: dimensions loaded, feed typed and enriched."""
     dims = dimensions_from_tables(spark, tables_dir)
     star = Star(fact=None, **dims)
-    star.measure(["products", "customers", "stores", "suppliers"])
+    star.measure(["products", "customers"])  # reports that look up stores or suppliers measure those
     typed = enrich.type_transactions(tables.order_feed(spark, tables_dir))
     star.fact = enrich.enrich_transactions(typed, star.products, star.customers,
                                            star.small("products"), star.small("customers"))

@@ -43,12 +43,13 @@ def unregister_tables(spark: SparkSession, database: str) -> None:
 
 
 def create_fact_table(spark: SparkSession, database: str, path: str) -> None:
-    """Create the empty sales fact, partitioned by order year."""
-    spark.sql(f"CREATE TABLE `{database}`.`sales_fact` ({schemas.STORED_FACT_DDL}) "
-              f"USING parquet PARTITIONED BY (order_year) LOCATION '{path}'")
+    """Create the empty sales fact, partitioned by order year and the delivery that brought the rows."""
+    spark.sql(f"CREATE TABLE `{database}`.`sales_fact` ({schemas.STORED_FACT_DDL}, delivery string) "
+              f"USING parquet PARTITIONED BY ({', '.join(sinks.FACT_PARTITIONS)}) LOCATION '{path}'")
 
 
-def _save(df: DataFrame, database: str, table: str, path: str) -> None:
+def save_table(df: DataFrame, database: str, table: str, path: str) -> None:
+    """Write a new external table."""
     df.write.mode("errorifexists").format("parquet").option("path", path).saveAsTable(
         f"{database}.{table}")
 
@@ -69,11 +70,11 @@ def build_warehouse(spark: SparkSession, customer_file: DataFrame, product_file:
         unregister_tables(spark, database)
     gen = _generation(location)
     products = dimensions.load_products(product_file)
-    _save(dimensions.derive_stores(products), database, "stores", f"{gen}/stores")
-    _save(products, database, "products", f"{gen}/products")
+    save_table(dimensions.derive_stores(products), database, "stores", f"{gen}/stores")
+    save_table(products, database, "products", f"{gen}/products")
     stored_products = spark.table(f"{database}.products")
-    _save(dimensions.derive_suppliers(stored_products), database, "suppliers", f"{gen}/suppliers")
-    _save(dimensions.load_customers(customer_file), database, "customers", f"{gen}/customers")
+    save_table(dimensions.derive_suppliers(stored_products), database, "suppliers", f"{gen}/suppliers")
+    save_table(dimensions.load_customers(customer_file), database, "customers", f"{gen}/customers")
     create_fact_table(spark, database, f"{gen}/sales_fact")
     return table_counts(spark, database)
 

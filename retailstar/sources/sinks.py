@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,6 +12,10 @@ from retailstar import schemas
 from retailstar.functions.columns import format_order_date
 
 
+#: Partition columns of the fact table; the delivery comes first, so that it can be replaced as a whole.
+FACT_PARTITIONS = ["delivery", "order_year"]
+
+
 def with_order_year(fact: DataFrame) -> DataFrame:
     """The fact's columns plus ``order_year``, its partition column."""
     return fact.select(*schemas.FACT_COLUMNS,
@@ -17,13 +23,26 @@ def with_order_year(fact: DataFrame) -> DataFrame:
 
 
 def append_fact(fact: DataFrame, table: str) -> None:
-    """Append enriched rows to the warehouse fact table, partitioned by order year.
+    """Append enriched rows to the warehouse fact table, partitioned by order year and delivery.
 
-    Nothing is deduplicated: the fact has no key, so loading the same rows
-    again stores them again.
+    Nothing is deduplicated: every call is a delivery of its own, so loading the
+    same rows again stores them again.
     """
-    (with_order_year(fact).write.mode("append").format("parquet")
-     .partitionBy("order_year").saveAsTable(table))
+    (_delivered(fact, f"append-{uuid.uuid4().hex}").write.mode("append").format("parquet")
+     .partitionBy(*FACT_PARTITIONS).saveAsTable(table))
+
+
+def deliver_fact(fact: DataFrame, table: str, delivery: str) -> None:
+    """Store a named delivery in the warehouse fact table; storing it again leaves one copy.
+
+    Only the partitions of this delivery are replaced, so other deliveries stay as they are.
+    """
+    fact.sparkSession.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (delivery = '{delivery}', order_year) "
+                          "SELECT * FROM {rows}", rows=with_order_year(fact))
+
+
+def _delivered(fact: DataFrame, delivery: str) -> DataFrame:
+    return with_order_year(fact).withColumn("delivery", F.lit(delivery))
 
 
 def append_fact_files(fact: DataFrame, path: str) -> None:

@@ -1,14 +1,16 @@
 """Streaming loads of the transaction feed.
 
-Every sink of a micro-batch writes into its own ``batch=<id>`` folder with
-overwrite, so delivering a batch twice (after a failure between the write
-and the commit of the checkpoint) leaves one copy. Readers of the sinks drop
-the ``batch`` column. A sink root belongs to one checkpoint: batch ids start
-again with a new checkpoint, so a new checkpoint needs new sink roots.
+Every sink of a micro-batch writes into its own ``load=<id>/batch=<id>`` folder
+with overwrite, so delivering a batch twice (after a failure between the write
+and the commit of the checkpoint) leaves one copy. The load id is kept with the
+checkpoint: batch ids start again with a new checkpoint, and its load id keeps
+them apart from those of earlier loads. Readers of the sinks drop both columns.
+Fact rows can go to the warehouse's fact table instead, one delivery per batch.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from retailstar import schemas
-from retailstar.operators import enrich
+from retailstar.operators import dimensions, enrich
 from retailstar.operators.joins import fits_broadcast
 from retailstar.plans.star import Star
 from retailstar.plans.warehouse import outcome_counts, stage_classified
-from retailstar.session import list_dir
+from retailstar.session import list_dir, path_exists
 from retailstar.sources import sinks
 
 FEED_TEXT_DDL = "file_name string, line_no bigint, line string"
@@ -37,10 +39,11 @@ class StreamSinks:
     progress: str
     staging: str
     ledger: str | None = None
+    fact_table: str | None = None
 
 
-def sink_roots(base: str, ledger: bool = False) -> StreamSinks:
-    """Conventional sink roots under one folder.
+def sink_roots(base: str, ledger: bool = False, fact_table: str | None = None) -> StreamSinks:
+    """Conventional sink roots under one folder; with ``fact_table`` fact rows go to that table.
 
     With ``ledger`` the load also records the feed files (``file_name``) it
     loaded and skips rows of files an earlier batch recorded, so rerunning
@@ -50,22 +53,30 @@ def sink_roots(base: str, ledger: bool = False) -> StreamSinks:
     b = base.rstrip("/")
     return StreamSinks(fact=f"{b}/fact", rejects=f"{b}/rejects", quarantine=f"{b}/quarantine",
                        csv=f"{b}/csv", progress=f"{b}/progress", staging=f"{b}/staging",
-                       ledger=f"{b}/loaded_files" if ledger else None)
+                       ledger=f"{b}/loaded_files" if ledger else None, fact_table=fact_table)
+
+
+def load_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id of the load that a checkpoint belongs to; made on first use and stored beside its logs."""
+    path = f"{checkpoint.rstrip('/')}/load_id"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        spark.createDataFrame([(f"load-{uuid.uuid4().hex}",)], "id string").write.mode("overwrite").parquet(path)
+    return spark.read.schema("id string").parquet(path).first()["id"]
 
 
 def snapshot_dimensions(spark: SparkSession, star: Star, path: str) -> Star:
     """Write the product and customer dimensions once and read them back.
 
-    The stream joins this snapshot, so every micro-batch sees the same
-    dimensions however long the stream runs. The snapshot holds the rows that
+    The stream joins this snapshot, and derives stores and suppliers from it, so every
+    micro-batch sees the same dimensions however long the stream runs. The snapshot holds the rows that
     were measured, so the broadcast decisions carry over.
     """
     star.products.write.mode("errorifexists").parquet(f"{path}/products")
     star.customers.write.mode("errorifexists").parquet(f"{path}/customers")
     products = spark.read.parquet(f"{path}/products")
     customers = spark.read.parquet(f"{path}/customers")
-    snap = Star(customers=customers, products=products, stores=star.stores,
-                suppliers=star.suppliers, fact=None, broadcast_limit=star.broadcast_limit)
+    snap = Star(customers=customers, products=products, stores=dimensions.derive_stores(products),
+                suppliers=dimensions.derive_suppliers(products), fact=None, broadcast_limit=star.broadcast_limit)
     snap._small["products"] = star.small("products")
     snap._small["customers"] = star.small("customers")
     return snap
@@ -100,27 +111,29 @@ def stream_enrich(feed_stream: DataFrame, star: Star) -> DataFrame:
                                       star.small("products"), star.small("customers"))
 
 
-def _batch_dir(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch={batch_id}"
+def _batch_dir(root: str, load: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/load={load}/batch={batch_id}"
 
 
 def read_sink(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
-    """Read every batch folder of a sink root, without the ``batch`` column."""
+    """Read every batch folder of a sink root, without the ``load`` and ``batch`` columns."""
     if not list_dir(spark, root):
         return None
-    return spark.read.format(fmt).load(root).drop("batch")
+    return spark.read.format(fmt).load(root).drop("load", "batch")
 
 
-def _already_loaded_files(spark: SparkSession, ledger: str, batch_id: int) -> DataFrame | None:
-    if not any(name.startswith("batch=") for name in list_dir(spark, ledger)):
+def _already_loaded_files(spark: SparkSession, ledger: str, load: str, batch_id: int) -> DataFrame | None:
+    if not any(name.startswith("load=") for name in list_dir(spark, ledger)):
         return None
     recorded = spark.read.parquet(ledger)
-    return recorded.where(F.col("batch") != batch_id).select("file_name").distinct()
+    return recorded.where((F.col("load") != load) | (F.col("batch") != batch_id)).select("file_name").distinct()
 
 
-def feed_batch_writer(star: Star, roots: StreamSinks):
+def feed_batch_writer(star: Star, roots: StreamSinks, load: str):
     """A ``foreachBatch`` function that types, classifies and writes one batch of landed feed rows.
 
+    ``load`` is the checkpoint's :func:`load_id`.
+
     Matched rows go to the fact (partitioned by order year) and the CSV
     copy, unknown keys to rejects, malformed rows with their original
     values to the quarantine; the batch's counts go to the progress sink.
@@ -130,31 +143,38 @@ def feed_batch_writer(star: Star, roots: StreamSinks):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if roots.ledger:
-            seen = _already_loaded_files(spark, roots.ledger, batch_id)
+            seen = _already_loaded_files(spark, roots.ledger, load, batch_id)
             if seen is not None:
                 batch = batch.join(F.broadcast(seen), "file_name", "left_anti") \
                     if fits_broadcast(seen) else batch.join(seen, "file_name", "left_anti")
         typed = enrich.type_transactions(batch, keep_text=True)
         classified = enrich.classify_feed(typed, star.products, star.customers,
                                           star.small("products"), star.small("customers"))
-        staged = stage_classified(classified, _batch_dir(roots.staging, batch_id), "overwrite")
-        _write_outcomes(staged, roots, batch_id)
+        staged = stage_classified(classified, _batch_dir(roots.staging, load, batch_id), "overwrite")
+        _write_outcomes(staged, roots, load, batch_id)
         if roots.ledger:
             (staged.select("file_name").distinct()
-             .write.mode("overwrite").parquet(_batch_dir(roots.ledger, batch_id)))
+             .write.mode("overwrite").parquet(_batch_dir(roots.ledger, load, batch_id)))
     return write_batch
 
 
-def _write_outcomes(classified: DataFrame, roots: StreamSinks, batch_id: int) -> None:
+def _write_fact(fact: DataFrame, roots: StreamSinks, load: str, batch_id: int) -> None:
+    if roots.fact_table:
+        sinks.deliver_fact(fact, roots.fact_table, f"{load}-{batch_id}")
+    else:
+        (sinks.with_order_year(fact).write.mode("overwrite").partitionBy("order_year")
+         .parquet(_batch_dir(roots.fact, load, batch_id)))
+
+
+def _write_outcomes(classified: DataFrame, roots: StreamSinks, load: str, batch_id: int) -> None:
     fact = enrich.loaded_rows(classified)
-    (sinks.with_order_year(fact).write.mode("overwrite").partitionBy("order_year")
-     .parquet(_batch_dir(roots.fact, batch_id)))
+    _write_fact(fact, roots, load, batch_id)
     (sinks.csv_export_frame(fact).write.mode("overwrite").options(**sinks.CSV_OPTIONS)
-     .csv(_batch_dir(roots.csv, batch_id)))
-    enrich.rejected_rows(classified).write.mode("overwrite").parquet(_batch_dir(roots.rejects, batch_id))
+     .csv(_batch_dir(roots.csv, load, batch_id)))
+    enrich.rejected_rows(classified).write.mode("overwrite").parquet(_batch_dir(roots.rejects, load, batch_id))
     (enrich.quarantined_rows(classified).write.mode("overwrite")
-     .parquet(_batch_dir(roots.quarantine, batch_id)))
-    outcome_counts(classified).write.mode("overwrite").parquet(_batch_dir(roots.progress, batch_id))
+     .parquet(_batch_dir(roots.quarantine, load, batch_id)))
+    outcome_counts(classified).write.mode("overwrite").parquet(_batch_dir(roots.progress, load, batch_id))
 
 
 def stream_to_warehouse(feed_stream: DataFrame, star: Star, roots: StreamSinks, checkpoint: str,
@@ -165,7 +185,8 @@ def stream_to_warehouse(feed_stream: DataFrame, star: Star, roots: StreamSinks,
     ``available_now`` processes what has landed and stops (an incremental
     batch load); otherwise it runs with ``processing_time`` triggers.
     """
-    writer = feed_stream.writeStream.foreachBatch(feed_batch_writer(star, roots)).option(
+    load = load_id(feed_stream.sparkSession, checkpoint)
+    writer = feed_stream.writeStream.foreachBatch(feed_batch_writer(star, roots, load)).option(
         "checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -186,6 +207,9 @@ def load_progress(spark: SparkSession, roots: StreamSinks) -> DataFrame:
 
 def read_stream_fact(spark: SparkSession, roots: StreamSinks) -> DataFrame:
     """The fact rows written by a streaming load, with ``order_year``."""
+    if roots.fact_table:
+        spark.catalog.refreshTable(roots.fact_table)
+        return spark.table(roots.fact_table).select(*schemas.STORED_FACT_COLUMNS)
     fact = read_sink(spark, roots.fact)
     if fact is None:
         return spark.createDataFrame([], schemas.STORED_FACT_DDL)
@@ -195,30 +219,29 @@ def read_stream_fact(spark: SparkSession, roots: StreamSinks) -> DataFrame:
 # ---------------------------------------------------------------- uploaded text
 
 
-def upload_batch_writer(star: Star, roots: StreamSinks):
+def upload_batch_writer(star: Star, roots: StreamSinks, load: str):
     """A ``foreachBatch`` function for uploaded feed lines: split, type, classify and write."""
     from retailstar.plans.uploads import classify_uploaded
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         classified = stage_classified(classify_uploaded(batch, star),
-                                      _batch_dir(roots.staging, batch_id), "overwrite")
-        fact = enrich.loaded_rows(classified)
-        (sinks.with_order_year(fact).write.mode("overwrite").partitionBy("order_year")
-         .parquet(_batch_dir(roots.fact, batch_id)))
+                                      _batch_dir(roots.staging, load, batch_id), "overwrite")
+        _write_fact(enrich.loaded_rows(classified), roots, load, batch_id)
         (classified.where(F.col("outcome") == enrich.MALFORMED)
          .select("file_name", "line_no", "line", "reason")
-         .write.mode("overwrite").parquet(_batch_dir(roots.quarantine, batch_id)))
+         .write.mode("overwrite").parquet(_batch_dir(roots.quarantine, load, batch_id)))
         (classified.where(F.col("outcome") == enrich.REJECTED)
          .select("file_name", "line_no", "order_id", "order_date", "product_id",
                  "quantity_ordered", "customer_id", "missing_product", "missing_customer")
-         .write.mode("overwrite").parquet(_batch_dir(roots.rejects, batch_id)))
+         .write.mode("overwrite").parquet(_batch_dir(roots.rejects, load, batch_id)))
     return write_batch
 
 
 def stream_uploaded_feed(text_stream: DataFrame, star: Star, roots: StreamSinks, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
     """Start the streaming load of uploaded feed text files."""
-    writer = text_stream.writeStream.foreachBatch(upload_batch_writer(star, roots)).option(
+    load = load_id(text_stream.sparkSession, checkpoint)
+    writer = text_stream.writeStream.foreachBatch(upload_batch_writer(star, roots, load)).option(
         "checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -250,7 +273,7 @@ def start_store_quarterly_sales(feed_stream: DataFrame, star: Star, output: str,
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (batch.select("store_name", "year", "quarter",
                       F.col("__total").cast("double").alias("quarterly_sales"))
-         .write.mode("overwrite").parquet(_batch_dir(output, batch_id)))
+         .write.mode("overwrite").parquet(f"{output}/batch={batch_id}"))
     writer = (store_quarterly_sales_stream(feed_stream, star).writeStream.outputMode("complete")
               .foreachBatch(write_batch).option("checkpointLocation", checkpoint))
     if available_now:
@@ -263,11 +286,11 @@ def read_latest_result(spark: SparkSession, output: str) -> DataFrame | None:
     batches = [int(n.split("=", 1)[1]) for n in list_dir(spark, output) if n.startswith("batch=")]
     if not batches:
         return None
-    return spark.read.parquet(_batch_dir(output, max(batches)))
+    return spark.read.parquet(f"{output}/batch={max(batches)}")
 
 
 __all__ = ["StreamSinks", "sink_roots", "snapshot_dimensions", "read_feed_stream",
            "read_feed_text_stream", "stream_enrich", "feed_batch_writer", "stream_to_warehouse",
            "load_progress", "read_stream_fact", "read_sink", "upload_batch_writer",
            "stream_uploaded_feed", "store_quarterly_sales_stream", "start_store_quarterly_sales",
-           "read_latest_result"]
+           "read_latest_result", "load_id"]

@@ -7,6 +7,8 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from retailstar.functions import columns
+from retailstar.plans import audits
 from retailstar.functions import columns as C
 
 
@@ -98,3 +100,17 @@ def test_year_range_reaches_the_parquet_scan(spark, scratch):
     plan = scan._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "GreaterThanOrEqual(ts" in plan
     assert scan.count() == 1
+
+
+def test_times_do_not_depend_on_the_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # no 2:30 there on that day
+    try:
+        feed = spark.sql("select 'f' as file_name, '3/10/2019 2:30' as order_date, "
+                         "timestamp_ntz'2019-03-12 02:30:00' as received_at")
+        late = audits.late_feed_lines(feed).first()
+        text = feed.select(columns.format_order_date(F.lit("2019-03-10 02:30:00").cast("timestamp_ntz"))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert (late.late_rows, late.max_delay_minutes) == (1, 2880)
+    assert text == "2019-03-10 02:30:00"

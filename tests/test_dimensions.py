@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
+from retailstar.plans import jobs
 from retailstar.operators import dimensions
 from tests import golden
 
@@ -66,3 +67,17 @@ def test_merge_keeps_existing_rows_and_is_idempotent(spark):
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, full.collect()))
     lamp = [r for r in once.collect() if r["product_id"] == 10][0]
     assert lamp["product_price"] == Decimal("10.00")
+
+
+def test_two_names_of_a_store_stop_only_what_needs_stores(spark, scratch):
+    # Made-up files in which store 1 has two names.
+    spark.sql("select 1L product_id, 'Desk' product_name, '5$' product_price, 1L supplier_id, 'S' supplier_name, "
+              "1L store_id, 'A' store_name, 1L line_no union all select 2, 'Lamp', '3$', 1, 'S', 1, 'B', 2"
+              ).write.parquet(f"{scratch}/product_file.parquet")
+    spark.sql("select 1L customer_id, 'Ada' customer_name, 'Female' gender, 1L line_no").write.parquet(f"{scratch}/customer_file.parquet")
+    spark.sql("select 1L order_id, '1/5/2019 9:30' order_date, 1L product_id, 2 quantity_ordered, 1L customer_id, "
+              "'f' file_name, timestamp_ntz'2019-01-05 10:00:00' received_at").write.parquet(f"{scratch}/order_feed.parquet")
+    assert jobs.enrich_transactions(spark, scratch).count() == 1
+    assert jobs.top_product_revenue(spark, scratch).first().revenue == 10
+    with pytest.raises(Exception, match="two or more names"):
+        jobs.derive_stores(spark, scratch).collect()

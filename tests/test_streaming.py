@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from retailstar import schemas
 from retailstar.operators import dimensions, enrich
-from retailstar.plans.star import Star
+from retailstar.plans import warehouse
+from retailstar.plans.star import Star, star_from_catalog
+from retailstar.sources import sinks
 from retailstar.streaming import feed_stream as fs
 from tests import golden
 
@@ -36,7 +38,7 @@ def test_stream_load_survives_restart_and_replay(spark, scratch):
     halves[1].coalesce(1).write.parquet(f"{landing}/part=2")
     fs.stream_to_warehouse(fs.read_feed_stream(spark, landing, 1), star, roots, checkpoint).awaitTermination()
     last = max(int(n) for n in os.listdir(f"{checkpoint}/commits") if n.isdigit())
-    fs.feed_batch_writer(star, roots)(halves[1].select(*schemas.ORDER_FEED_COLUMNS), last)
+    fs.feed_batch_writer(star, roots, fs.load_id(spark, checkpoint))(halves[1].select(*schemas.ORDER_FEED_COLUMNS), last)
     got = fs.read_stream_fact(spark, roots).select(*schemas.FACT_COLUMNS)
     assert _rows(got) == _rows(expected)
     progress = fs.load_progress(spark, roots).first()
@@ -66,3 +68,38 @@ def test_uploaded_text_stream_applies_header_rule_per_file(spark, scratch):
     fs.stream_uploaded_feed(fs.read_feed_text_stream(spark, landing), star, roots, checkpoint).awaitTermination()
     got = fs.read_stream_fact(spark, roots).select(*schemas.FACT_COLUMNS)
     assert _rows(got) == _rows(expected)
+
+
+def test_new_checkpoint_keeps_what_earlier_loads_wrote(spark, scratch):
+    star, feed = _star(spark, scratch)
+    customer_file, product_file, _ = golden.frames(spark)
+    warehouse.build_warehouse(spark, customer_file, product_file, "golden_stream", f"{scratch}/warehouse", reset=True)
+    roots = fs.sink_roots(f"{scratch}/sinks", ledger=True, fact_table="golden_stream.sales_fact")
+    feed = feed.withColumn("file_name", F.concat(F.lit("file-"), F.col("order_id") % 3))
+
+    def load(checkpoint):
+        stream = fs.read_feed_stream(spark, f"{scratch}/landing", 1)
+        fs.stream_to_warehouse(stream, star, roots, f"{scratch}/{checkpoint}").awaitTermination()
+
+    def land(part):
+        feed.where(F.col("order_id") % 3 == part).coalesce(1).write.parquet(f"{scratch}/landing/part={part}")
+
+    land(0)
+    land(1)
+    load("first")
+    land(2)
+    load("second")
+    expected = enrich.enrich_transactions(enrich.type_transactions(feed), star.products, star.customers)
+    spark.catalog.refreshTable("golden_stream.sales_fact")
+    assert _rows(star_from_catalog(spark, "golden_stream").fact.select(*schemas.FACT_COLUMNS)) == _rows(expected)
+
+
+def test_repeated_delivery_leaves_one_copy(spark, scratch):
+    star, feed = _star(spark, scratch)
+    customer_file, product_file, _ = golden.frames(spark)
+    warehouse.build_warehouse(spark, customer_file, product_file, "golden_replay", f"{scratch}/warehouse", reset=True)
+    fact = enrich.enrich_transactions(enrich.type_transactions(feed), star.products, star.customers)
+    for delivery in ("a", "b", "a"):
+        sinks.deliver_fact(fact, "golden_replay.sales_fact", delivery)
+    spark.catalog.refreshTable("golden_replay.sales_fact")
+    assert spark.table("golden_replay.sales_fact").count() == 2 * fact.count()
