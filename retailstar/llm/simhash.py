@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from xxhash import xxh64_intdigest
 
+from retailstar.llm.cells import in_cells, whole_runs
 from retailstar.llm.components import connected_components
 from retailstar.llm.texts import map_texts
 from retailstar.session import shared_dir
@@ -18,6 +19,9 @@ from retailstar.session import shared_dir
 #: Shingle hashes whose bits are counted at once.
 HASHES_AT_ONCE = 1 << 16
 
+#: Most fingerprints of a key that are compared in one piece.
+KEY_BLOCK = 4096
+
 #: Generator polynomial of the binary Golay code of length 23 and dimension 12.
 GOLAY_GENERATOR = 0b110001110101
 
@@ -115,12 +119,51 @@ def golay_keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(keys)
 
 
+def near_ties(keys: np.ndarray, values: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Tie every fingerprint to the smallest one that close pairs with equal keys connect it with.
+
+    ``keys`` are sorted. Each row is compared with the next one, then with the second next
+    and so on, as long as any keys are equal; all pairs of a key are compared, but only
+    their ties are kept.
+    """
+    nodes, numbers = np.unique(values, return_inverse=True)
+    bits = values.view(np.uint64)
+    root = np.arange(len(nodes))
+    found = [np.empty((0, 2), np.int64)]
+    rows, step = np.arange(len(keys)), 1
+    while len(rows := rows[rows + step < len(keys)]) and len(rows := rows[keys[rows] == keys[rows + step]]):
+        close = rows[np.bitwise_count(bits[rows] ^ bits[rows + step]) <= max_bits]
+        found.append(np.stack((numbers[close], numbers[close + step]), axis=1))
+        step += 1
+        if sum(map(len, found)) > HASHES_AT_ONCE:
+            root = _join(root, np.concatenate(found))
+            found = found[:1]
+    root = _join(root, np.concatenate(found))
+    tied = root < np.arange(len(nodes))
+    return nodes[tied], nodes[root[tied]]
+
+
+def _join(root: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Smallest number connected with each by the pairs and the ties so far."""
+    a = np.concatenate((pairs[:, 0], np.arange(len(root))))
+    b = np.concatenate((pairs[:, 1], root))
+    before = None
+    while before is None or (root != before).any():
+        before, root = root, root.copy()
+        np.minimum.at(root, a, before[b])
+        np.minimum.at(root, b, before[a])
+        root = root[root]
+    return root
+
+
 def near_fingerprints(fingerprints: DataFrame, max_bits: int) -> DataFrame:
-    """All pairs ``(a, b)`` of the distinct values in ``fingerprint`` that differ in ``max_bits`` bits or fewer.
+    """Ties ``(a, b)`` that connect the distinct values in ``fingerprint`` as all their links would.
 
-    With up to four differing bits in three segments, two of the segments hold at most
-    two of them, so the pair shares a key made of one codeword index of each; the join on
-    keys misses no pair, and each joined pair is checked bit by bit.
+    Two fingerprints are linked when they differ in ``max_bits`` bits or fewer. With up to
+    four differing bits in three segments, two of the segments hold at most two of them, so
+    the pair shares a key made of one codeword index of each. All fingerprints with the
+    same key are compared bit by bit. A key with very many is compared in pieces by many
+    tasks.
     """
     if not 0 < max_bits <= MOST_BITS:
         raise ValueError(f"max_bits must be from 1 to {MOST_BITS}")
@@ -129,13 +172,16 @@ def near_fingerprints(fingerprints: DataFrame, max_bits: int) -> DataFrame:
         for batch in batches:
             values = batch.column(0).to_numpy()
             rows, found = golay_keys(values)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(values[rows])], ["key", "a"])
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(values[rows])], ["key", "value"])
+
+    def compare(batches):
+        for rows in whole_runs(batches, "cell"):
+            tied = near_ties(rows.column("cell").to_numpy(), rows.column("value").to_numpy(), max_bits)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in tied], ["a", "b"])
 
-    keyed = fingerprints.select("fingerprint").distinct().mapInArrow(keys, "key long, a long")
-    other = keyed.withColumnRenamed("a", "b")
-    return (keyed.join(other, (keyed["key"] == other["key"]) & (F.col("a") < F.col("b"))
-                       & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
-            .select("a", "b").distinct())
+    keyed = fingerprints.select("fingerprint").distinct().mapInArrow(keys, "key long, value long")
+    cells = in_cells(keyed, ["key"], "value", KEY_BLOCK).select("cell", "value")
+    return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "a long, b long").distinct()
 
 
 def simhash_groups(docs: DataFrame, *, id_column: str = "doc_id", text: str = "text",

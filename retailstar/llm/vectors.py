@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
+from retailstar.llm.cells import in_cells, runs
 from retailstar.llm.components import connected_components
 from retailstar.session import shared_dir
 
@@ -80,22 +79,6 @@ def compare(first: dict[str, np.ndarray], second: dict[str, np.ndarray] | None,
     return nodes[hit], links[hit].astype(np.int64), root[hit]
 
 
-def runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Rows with equal neighbouring keys, also over the ends of batches; single rows are left out."""
-    held = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        table = table if held is None else pa.concat_tables([held, table])
-        keys = table.column(key).to_numpy()
-        starts = np.concatenate(([0], np.flatnonzero(np.diff(keys)) + 1))
-        for start, end in zip(starts[:-1], starts[1:]):
-            if end - start > 1:
-                yield table.slice(start, end - start)
-        held = table.slice(starts[-1])
-    if held is not None and held.num_rows > 1:
-        yield held
-
-
 def _arrays(piece: pa.Table, tables: int) -> dict[str, np.ndarray]:
     columns = {name: piece.column(name).to_numpy() for name in ("node", "copies", "table")}
     vectors = piece.column("vector").combine_chunks()
@@ -142,13 +125,8 @@ def near_vectors(vectors: DataFrame, *, id_column: str = "vec_id", vector: str =
 
     bucket = ["label", "table", "code"]
     spread = placed.select("*", F.posexplode("codes").alias("table", "code"))
-    large = (spread.groupBy(*bucket).count().where(F.col("count") > BLOCK)
-             .select(*bucket, F.ceil(F.col("count") / BLOCK).alias("parts")))
-    own = F.pmod(F.xxhash64("node"), F.col("parts"))
-    cells = (spread.join(large, bucket, "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
-             .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .withColumn("cell", F.xxhash64(*bucket, F.least("own", "other"), F.greatest("own", "other")))
-             .select("cell", "own", (F.col("own") == F.col("other")).alias("within"), "table", "node", "copies", "vector", "codes")
+    cells = (in_cells(spread, bucket, "node", BLOCK)
+             .select("cell", "own", "within", "table", "node", "copies", "vector", "codes")
              .repartition("cell").sortWithinPartitions("cell", "own"))
 
     def check(batches):
