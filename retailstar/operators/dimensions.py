@@ -2,7 +2,7 @@
 
 Keyed loads keep the first line per key, as a primary key with ``IGNORE``
 does. "First" is the smallest ``line_no`` of the file. The choice is made by
-``min_by`` in a hash aggregate, which combines map-side: a key repeated on a
+the aggregate ``min_by``, which combines map-side: a key repeated on a
 large share of the lines is reduced within each task before the shuffle.
 """
 
