@@ -129,6 +129,16 @@ def test_line_removal_matches_all_pairs(spark, data_root, odd_docs):
     assert line_dedup.remove_repeated_lines(odd_docs.limit(0)).count() == 0
 
 
+def test_line_removal_in_a_large_group_of_near_copies(spark, monkeypatch):
+    """Lines made up for the test: many share their rare words, and not all are similar to the first."""
+    monkeypatch.setattr(line_dedup, "HOT_LINES", 3)
+    base = [f"word{i}" for i in range(20)]
+    rows = [(i, " ".join(base[:i % 7] + [f"new{i}"] * (i % 5 > 0) + base[i % 7 + i % 4:])) for i in range(60)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {row.doc_id: row.text for row in line_dedup.remove_repeated_lines(frame).collect()}
+    assert got == without_repeats(rows)
+
+
 def shares(sizes, weights):
     """Targets by handing out the excess of full sources again and again."""
     total, full = sum(sizes), set()
