@@ -60,40 +60,43 @@ class QualityModel:
 
 
 def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float, *, hidden: int = 16, rounds: int = 1500,
-        rate: float = 0.02, penalty: float = 1e-4, seed: int = 7) -> QualityModel:
+        batch: int = 2048, rate: float = 0.02, penalty: float = 1e-4, seed: int = 7) -> QualityModel:
     """Minimise the non-negative unbiased risk with the logistic loss.
 
     The risk of calling unlabelled rows good, less the share that the good rows among
     them (``prior``) account for, estimates the risk on the bad ones. It cannot be
     negative: when it is, the model fits the unlabelled rows too closely, and the step
-    goes back up on that part alone.
+    goes back up on that part alone. Each step draws ``batch`` good and as many unlabelled
+    rows, and steps get shorter towards the end.
     """
     rows = np.concatenate((positive, unlabelled))
     centre, spread = rows.mean(axis=0), rows.std(axis=0) + 1e-6
-    data, n = (rows - centre) / spread, len(positive)
+    scaled = (rows - centre) / spread
     random = np.random.default_rng(seed)
-    layers = [random.normal(0, data.shape[1] ** -0.5, (data.shape[1], hidden)), np.zeros(hidden),
+    layers = [random.normal(0, scaled.shape[1] ** -0.5, (scaled.shape[1], hidden)), np.zeros(hidden),
               random.normal(0, hidden ** -0.5, hidden), np.zeros(1)]
     first, second = [np.zeros_like(x) for x in layers], [np.zeros_like(x) for x in layers]
     for step in range(1, rounds + 1):
         inner, bias, outer, offset = layers
+        data = scaled[np.concatenate((random.integers(len(positive), size=batch),
+                                      random.integers(len(positive), len(rows), size=batch)))]
         active = np.tanh(data @ inner + bias)
         logit = active @ outer + offset[0]
         chance = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
         as_bad = np.logaddexp(0, logit)
-        bad_slope = np.concatenate((-prior * chance[:n] / n, chance[n:] / (len(data) - n)))
-        if as_bad[n:].mean() - prior * as_bad[:n].mean() < 0:
+        bad_slope = np.concatenate((-prior * chance[:batch], chance[batch:])) / batch
+        if as_bad[batch:].mean() - prior * as_bad[:batch].mean() < 0:
             slope = -bad_slope
         else:
             slope = bad_slope
-            slope[:n] += prior * (chance[:n] - 1) / n
+            slope[:batch] += prior * (chance[:batch] - 1) / batch
         below = slope[:, None] * outer * (1 - active ** 2)
         slopes = [data.T @ below + penalty * inner, below.sum(axis=0),
                   active.T @ slope + penalty * outer, np.array([slope.sum()])]
         for x, g, m, v in zip(layers, slopes, first, second):
             m += 0.1 * (g - m)
             v += 0.001 * (g * g - v)
-            x -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
+            x -= rate * (1 - step / (rounds + 1)) * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
     return QualityModel(centre, spread, layers)
 
 
