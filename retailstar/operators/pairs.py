@@ -13,9 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _by_order(fact: DataFrame) -> DataFrame:
+    """Order and product of every line, shuffled once by order for both the counts and the self-join."""
+    return fact.select("order_id", "product_id").repartition("order_id")
+
+
 def order_product_lines(fact: DataFrame) -> DataFrame:
     """Lines per (order, product)."""
-    return fact.groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("lines"))
+    return _by_order(fact).groupBy("order_id", "product_id").agg(F.count(F.lit(1)).alias("lines"))
 
 
 def _pair_up(per_product: DataFrame, weight: str | None) -> DataFrame:
@@ -39,6 +44,6 @@ def order_product_pairs(fact: DataFrame) -> DataFrame:
 
 def cross_order_pairs(fact: DataFrame) -> DataFrame:
     """Per product pair, the number of distinct orders containing both products."""
-    distinct_lines = fact.select("order_id", "product_id").distinct()
+    distinct_lines = _by_order(fact).distinct()
     pairs = _pair_up(distinct_lines, None)
     return pairs.groupBy("product1_id", "product2_id").agg(F.count(F.lit(1)).alias("order_count"))
