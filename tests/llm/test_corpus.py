@@ -194,6 +194,20 @@ def test_pipeline_stages_on_odd_rows(spark, data_root, odd_docs, scratch):
     assert documents.count() > 0
 
 
+def test_near_duplicates_when_files_are_split_anew(spark, scratch):
+    """Texts made up for the test; the result is read with other file splits than the groups were."""
+    rows = [(i, " ".join(f"w{i // 2}x{k}" for k in range(30))) for i in range(40)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(8).write.parquet(f"{scratch}/docs")
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(f"{scratch}/docs"), scratch)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        texts = [row.text for row in kept.collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(texts) == sorted({text for _, text in rows})
+
+
 def test_pipeline_keeps_one_of_each_group(spark, data_root):
     result = corpus_pipeline.run(spark, f"{data_root}/sf0.001")
     assert result.where(F.size("ids") != F.col("n_tokens")).count() == 0
