@@ -129,6 +129,18 @@ def test_line_removal_matches_all_pairs(spark, data_root, odd_docs):
     assert line_dedup.remove_repeated_lines(odd_docs.limit(0)).count() == 0
 
 
+def test_line_removal_with_null_and_repeated_ids(spark):
+    """Texts made up for the test: similar lines of different length at one number, and real repeats."""
+    near = " ".join(f"near{i}" for i in range(10))
+    texts = [(7, f"{near}\nonly here"), (7, f"{near} more\nanother line"), (None, "first of all\nunique words"), (3, "another line"),
+             (None, "quite different\nunique words\nfirst of all"), (7, f"{near}\nonly here"), (None, None), (3, "a last one\nonly here")]
+    frame = spark.createDataFrame([(doc, number, text) for number, (doc, text) in enumerate(texts)], "doc_id long, number int, text string")
+    got = {row.number: row.text for row in line_dedup.remove_repeated_lines(frame).collect()}
+    assert got.pop(6) is None
+    expected = without_repeats([((doc is not None, doc or 0, number), text) for number, (doc, text) in enumerate(texts) if text])
+    assert got == {number: text for (_, _, number), text in expected.items()}
+
+
 def test_line_removal_in_a_large_group_of_near_copies(spark, monkeypatch):
     """Lines made up for the test: many share their rare words, and not all are similar to the first."""
     monkeypatch.setattr(line_dedup, "HOT_LINES", 3)
