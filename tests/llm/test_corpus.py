@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -107,7 +108,7 @@ def without_repeats(rows, similarity=0.8):
     for doc, text in sorted(rows):
         kept = []
         for line in text.split("\n"):
-            words = frozenset(line.split(" ")) - {""}
+            words = frozenset(re.split("[ \t\x0b\x0c\r]", line)) - {""}
             if not line.strip(" \t\x0b\x0c\r"):
                 kept.append(line)
                 continue
@@ -141,6 +142,16 @@ def test_line_removal_with_null_and_repeated_ids(spark):
     assert got == {number: text for (_, _, number), text in expected.items()}
 
 
+def test_line_removal_with_tabs_and_carriage_returns(spark):
+    """Texts made up for the test: copies with other line ends, and near copies of a table's line."""
+    cells = [f"cell{i}" for i in range(12)]
+    rows = [(1, "three short words\r\nanother line\r"), (2, "three short words\nanother line"),
+            (3, "\t".join(cells)), (4, "\t".join(cells[:-1] + ["new"])), (5, "\x0b".join(cells) + "\x0cmore\r\n\t\r")]
+    got = {row.doc_id: row.text for row in line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == without_repeats(rows)
+    assert [got[2], got[4], got[5]] == ["", "", "\t\r"]
+
+
 def test_line_removal_in_a_large_group_of_near_copies(spark, monkeypatch):
     """Lines made up for the test: many share their rare words, and not all are similar to the first."""
     monkeypatch.setattr(line_dedup, "HOT_LINES", 3)
