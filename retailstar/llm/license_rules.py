@@ -50,7 +50,8 @@ mit-0 | mit | mit no attribution|mit 0
 x11 | x11 | x11 license|mit x11
 isc | isc | isc license
 isc | permission to use copy modify | permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted
-0bsd | 0bsd | 0bsd|bsd zero clause
+0bsd | 0bsd | 0bsd
+0bsd | bsd zero | bsd zero clause
 hpnd | historical permission | historical permission notice and disclaimer
 bsd-4-clause | redistribution and use | redistribution and use in source and binary forms .{0,900}all advertising materials mentioning features
 bsd-3-clause | redistribution and use | redistribution and use in source and binary forms .{0,900}neither the name
@@ -148,15 +149,18 @@ php | php | php license
 ruby | ruby | ruby license|ruby s license
 zlib | zlib | zlib(?: libpng)? license
 zlib | without any express | this software is provided as is without any express or implied warranty in no event will the authors be held liable
-libpng-2.0 | libpng | (?:png reference library|libpng) license(?: version 2)?
+libpng-2.0 | libpng | libpng license(?: version 2)?
+libpng-2.0 | png reference | png reference library license(?: version 2)?
 libtiff | libtiff | libtiff license
 ijg | jpeg group | independent jpeg group
 curl | curl | curl license
 openssl | openssl | openssl license|openssl project for use in the openssl toolkit
 ssleay | ssleay | (?:original )?ssleay license
 boost-1.0 | boost | boost software license(?:(?: version| v)? ?1 0)?
-ms-pl | microsoft | microsoft public license|ms pl
-ms-rl | microsoft | microsoft reciprocal license|ms rl
+ms-pl | microsoft | microsoft public license
+ms-pl | ms pl | ms pl
+ms-rl | microsoft | microsoft reciprocal license
+ms-rl | ms rl | ms rl
 ms-lpl | microsoft | microsoft limited public license
 wtfpl | do what the | do what the (?:fuck|f k) you want to public license
 wtfpl | wtfpl | wtfpl
@@ -216,7 +220,8 @@ commons-clause | commons clause | commons clause
 polyform-noncommercial | polyform | polyform noncommercial license
 polyform-small-business | polyform | polyform small business license
 polyform-shield | polyform | polyform shield license
-openrail-m | openrail | (?:creativeml |bigscience )?open ?rail(?: ?\+?\+? m)?(?: license)?
+openrail-m | openrail | (?:creativeml |bigscience )?openrail(?: ?\+?\+? m)?(?: license)?
+openrail-m | open rail | (?:creativeml |bigscience )?open rail(?: ?\+?\+? m)?(?: license)?
 rail | responsible ai | responsible ai licen[cs]e
 llama-community | llama | llama(?: [0-9 ]+)? community license
 gemma | gemma | gemma terms of use
@@ -227,7 +232,8 @@ proprietary | proprietary | (?:proprietary and confidential|confidential and pro
 proprietary | unauthorized copying | unauthorized copying of this file .{0,40}strictly prohibited
 commercial | commercial license | (?:a )?commercial license is (?:required|available)
 non-commercial | non commercial | for non commercial (?:use|purposes) only
-gpl | gpl | gpl|gnu general public license
+gpl | gpl | gpl
+gpl | general public | gnu general public license
 lgpl | lgpl | lgpl
 agpl | agpl | agpl
 """

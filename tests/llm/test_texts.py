@@ -115,6 +115,39 @@ def test_license_names_win_over_what_they_contain():
     assert [d.label for d in found] == ["cc-by-nc-sa-4.0", "gpl-3.0"]
 
 
+def variants(parsed):
+    """Texts that a parsed pattern matches: every alternative, and repeated parts at their least and, if optional, once."""
+    found = [""]
+    for kind, value in parsed:
+        if str(kind) == "LITERAL":
+            parts = [chr(value)]
+        elif str(kind) == "ANY":
+            parts = ["."]
+        elif str(kind) == "IN":
+            parts = [chr(item if str(name) == "LITERAL" else item[0]) for name, item in value]
+        elif str(kind) == "BRANCH":
+            parts = [text for branch in value[1] for text in variants(branch)]
+        elif str(kind) == "SUBPATTERN":
+            parts = variants(value[-1])
+        else:
+            assert str(kind) == "MAX_REPEAT"
+            parts = [text * n for n in {value[0], max(value[0], 1)} for text in variants(value[2])]
+        found = [text + part for text in found for part in parts]
+    return found
+
+
+def test_every_license_pattern_holds_its_keyword():
+    for line in licenses.SIGNATURES.strip().splitlines():
+        _, keyword, pattern = line.split(" | ", 2)
+        assert [text for text in variants(re._parser.parse(pattern)) if keyword not in text] == [], line
+
+
+@pytest.mark.parametrize("name, label", [("bsd zero clause license", "0bsd"), ("ms pl", "ms-pl"), ("ms rl", "ms-rl"), ("open rail", "openrail-m"),
+                                         ("png reference library license", "libpng-2.0"), ("gnu general public license", "gpl")])
+def test_license_found_by_its_name_alone(name, label):
+    assert [d.label for d in licenses.LicenseScanner().detections(f" {name} ".encode())] == [label]
+
+
 def test_languages_of_unseen_documents(spark, data_root):
     truth = {row.doc_id: row.lang for row in spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").collect()}
     rows = [row for row in queries.detect_languages(spark, f"{data_root}/sf0.01").collect() if row.held_out and truth[row.doc_id]]
