@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from functools import cached_property
 from itertools import accumulate
 
 import numpy as np
@@ -10,6 +12,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, LongType
+from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from retailstar.llm.texts import map_texts
 
@@ -25,8 +28,9 @@ class PrefixCounter:
     """Exact token counts of all prefixes of a text.
 
     The count up to the end of a unit is the count up to its start plus the unit's own
-    tokens; a prefix that ends inside a unit adds the count of the unit's prefix. Only
-    units not met before are tokenised, so a cut or a budget never encodes a text again.
+    tokens; a prefix that ends inside a unit adds the count of the unit's prefix, which
+    for BPE models comes from the counts of shorter ones. Only units not met before are
+    tokenised, so a cut or a budget never encodes a text again.
     """
 
     def __init__(self, model: bytes):
@@ -37,6 +41,22 @@ class PrefixCounter:
         self.opens = np.array([piece.startswith("▁") for piece in pieces])
         self.blank = self.model.piece_to_id("▁")
         self.counts: dict[str, int] = {}
+        self.met: dict[tuple[str, str], bool] = {}
+
+    @cached_property
+    def scores(self) -> dict[str, float]:
+        """Merge scores of the pieces; empty for a model that does more than merge pairs and spell unknown characters in bytes."""
+        model = ModelProto.FromString(self.model.serialized_model_proto())
+        kinds = ModelProto.SentencePiece
+        if (model.trainer_spec.model_type != TrainerSpec.BPE or not model.trainer_spec.byte_fallback
+                or any(piece.type in (kinds.USER_DEFINED, kinds.UNUSED) for piece in model.pieces)):
+            return {}
+        return {piece.piece: piece.score for piece in model.pieces if piece.type == kinds.NORMAL}
+
+    @cached_property
+    def longest(self) -> int:
+        """Characters of the longest piece."""
+        return max(map(len, self.scores))
 
     def units(self, text: str) -> list[str]:
         """The text's units; the first has the blank that the model puts before every text."""
@@ -68,16 +88,58 @@ class PrefixCounter:
         return ([end - 1 for end in accumulate(map(len, units))],
                 list(accumulate(self.unit_counts(units))))
 
+    def _stay_apart(self, left: str, right: str) -> bool:
+        """Whether merging the characters of two pieces side by side ends in these pieces."""
+        if (known := self.met.get((left, right))) is not None:
+            return known
+        parts = list(left + right)
+        while pairs := [(-self.scores[pair], i) for i, pair in enumerate(map(str.__add__, parts, parts[1:])) if pair in self.scores]:
+            at = min(pairs)[1]
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        if len(self.met) >= REMEMBERED:
+            self.met.clear()
+        self.met[left, right] = parts == [part for part in (left, right) if part]
+        return self.met[left, right]
+
+    def inner_counts(self, unit: str) -> list[int]:
+        """Tokens of ``unit[:n]`` for every n from 1 to its length.
+
+        The last piece of a prefix is the one that stays apart from the last piece of the
+        prefix before it; there is exactly one.
+        """
+        if not self.scores:
+            return self.unit_counts([unit[:n] for n in range(1, len(unit) + 1)])
+        text = unit.replace(" ", "▁")
+        starts, counts = [0], [0]
+        for end in range(1, len(text) + 1):
+            for start in range(max(0, end - self.longest), end):
+                piece = text[start:end]
+                if (piece in self.scores or len(piece) == 1) and self._stay_apart(text[starts[start]:start], piece):
+                    break
+            starts.append(start)
+            counts.append(counts[start] + (1 if piece in self.scores else len(piece.encode())))
+        return counts[1:]
+
     def prefix_table(self, text: str) -> list[int]:
         """Tokens of ``text[:n]`` for every n from 0 to its length."""
         table, before = [0], 0
-        units = self.units(text)
-        for number, unit in enumerate(units):
-            starts = range(1 + (number == 0), len(unit) + 1)
-            table += [before + count for count in self.unit_counts([unit[:n] for n in starts])]
+        for number, unit in enumerate(self.units(text)):
+            table += [before + count for count in self.inner_counts(unit)[number == 0:]]
             before = table[-1]
         return table
 
+    def fitting(self, text: str, budget: int) -> int:
+        """Characters of the longest prefix with at most ``budget`` tokens."""
+        ends, tokens = self.prefix_ends(text)
+        whole = bisect_right(tokens, budget)
+        if whole == len(tokens):
+            return len(text)
+        end, before = (ends[whole - 1], tokens[whole - 1]) if whole else (-1, 0)
+        unit = self.units(text)[whole]
+        if self.scores:
+            unit = unit[:max(0, budget - before) * self.longest]
+        return max(0, end + max((n for n, count in enumerate(self.inner_counts(unit), 1) if before + count <= budget), default=0))
+
 
 def _counter(spark, model_file: str):
     with open(model_file, "rb") as file:
@@ -90,8 +152,9 @@ def count_tokens(docs: DataFrame, model_file: str, *, keep: list[str], text: str
     """Return the ``keep`` columns, ``n_bytes`` and ``n_tokens`` of every whole text.
 
     With ``prefixes`` also the arrays ``ends`` and ``tokens``: after how many characters a
-    word ends and how many tokens the text has up to there, from which cuts and budgets
-    are answered with array functions. A null or empty text has no bytes, tokens or
+    word ends and how many tokens the text has up to there; and ``char_tokens``: how many
+    it has up to each character. From these, cuts and budgets are answered with array
+    functions. A null or empty text has no bytes, tokens or
     prefixes. No begin, end or other special tokens are counted.
     """
     load = _counter(docs.sparkSession, model_file)
@@ -100,34 +163,31 @@ def count_tokens(docs: DataFrame, model_file: str, *, keep: list[str], text: str
         counter = load()
 
         def count(texts):
-            rows = [counter.prefix_ends((t or b"").decode("utf-8", "replace")) for t in texts]
+            whole = [(t or b"").decode("utf-8", "replace") for t in texts]
+            rows = [counter.prefix_ends(t) for t in whole]
             columns = [[len(t or b"") for t in texts], [tokens[-1] if tokens else 0 for _, tokens in rows]]
-            return columns + ([[ends for ends, _ in rows], [tokens for _, tokens in rows]] if prefixes else [])
+            return columns + ([[ends for ends, _ in rows], [tokens for _, tokens in rows],
+                               [np.array(counter.prefix_table(t)[1:], np.int32) for t in whole]] if prefixes else [])
 
         return count
 
     fields = {"n_bytes": LongType(), "n_tokens": LongType()}
     if prefixes:
-        fields |= {"ends": ArrayType(IntegerType(), False), "tokens": ArrayType(IntegerType(), False)}
+        fields |= {name: ArrayType(IntegerType(), False) for name in ("ends", "tokens", "char_tokens")}
     return map_texts(docs, keep, text, fields, make)
 
 
 def cut_to_budget(docs: DataFrame, model_file: str, budget: int, *, keep: list[str],
                   text: str = "text") -> DataFrame:
-    """Return the ``keep`` columns and the text cut to its longest prefix of whole words within ``budget`` tokens."""
+    """Return the ``keep`` columns and the text cut to its longest prefix within ``budget`` tokens."""
     load = _counter(docs.sparkSession, model_file)
 
     def make():
         counter = load()
 
         def cut(texts):
-            out = []
-            for t in texts:
-                whole = None if t is None else t.decode("utf-8", "replace")
-                ends, tokens = counter.prefix_ends(whole or "")
-                fitting = sum(count <= budget for count in tokens)
-                out.append(whole if whole is None else whole[:ends[fitting - 1] if fitting else 0])
-            return [pa.array(out, pa.string())]
+            whole = [None if t is None else t.decode("utf-8", "replace") for t in texts]
+            return [pa.array([t and t[:counter.fitting(t, budget)] for t in whole], pa.string())]
 
         return cut
 

@@ -77,6 +77,30 @@ def test_cut_to_budget(odd_docs):
         assert row.text is None or len(library.encode(row.text)) <= 5
 
 
+def test_prefix_counts_inside_long_words():
+    """Texts made up for the test: long words without blanks, rare characters and runs of blanks."""
+    counter = token_counts.PrefixCounter(open(PIECES, "rb").read())
+    library = sentencepiece.SentencePieceProcessor(model_file=PIECES)
+    random = np.random.default_rng(3)
+    texts = ["".join(random.choice(list(letters), 150)) for letters in ("ab", "etaoinshr", "aA1+/=", "的一是不了人我在", "é😀漢x\n", "the  ", " ")]
+    for text in [*texts, "function(){return" * 8, "internationalization" * 6, "x" * 90]:
+        table = [len(library.encode(text[:n])) for n in range(len(text) + 1)]
+        assert counter.prefix_table(text) == table
+        for budget in (0, 1, 2, 7, 30, 1000):
+            assert counter.fitting(text, budget) == max(n for n, count in enumerate(table) if count <= budget)
+
+
+def test_cut_and_counts_of_a_text_without_blanks(spark):
+    """A sentence made up for the test, longer than its budget."""
+    library = sentencepiece.SentencePieceProcessor(model_file=PIECES)
+    text = "今天天气很好我们去公园散步" * 5
+    docs = spark.createDataFrame([(text,), (None,)], "text string")
+    cut = token_counts.cut_to_budget(docs, PIECES, 20, keep=[]).first().text
+    assert cut and text.startswith(cut) and len(library.encode(cut)) <= 20
+    counts = [row.char_tokens for row in token_counts.count_tokens(docs, PIECES, keep=[], prefixes=True).collect()]
+    assert counts == [[len(library.encode(text[:n])) for n in range(1, len(text) + 1)], []]
+
+
 def rule_counts(text):
     words = WORD.findall(text or "")
     windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
