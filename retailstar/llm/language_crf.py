@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType
 
@@ -186,12 +186,19 @@ def fit(texts: list[str], languages: list[str], *, rounds: int = 40, rate: float
 
 def fit_on_rows(labelled: DataFrame, *, text: str = "text", language: str = "lang", order: str = "doc_id",
                 max_rows: int = 400) -> LanguageModel:
-    """Fit on at most ``max_rows`` rows with text and language, picked by a hash of their id."""
-    usable = labelled.where(F.col(text).isNotNull() & F.col(language).isNotNull())
-    picked = usable.select(order).orderBy(F.xxhash64(order), order).limit(max_rows)
-    rows = usable.join(F.broadcast(picked.distinct()), order).select(order, text, language).collect()
-    rows = sorted(rows, key=lambda row: (row[0], row[1], row[2]))[:max_rows]
-    return fit([row[1] for row in rows], [row[2] for row in rows])
+    """Fit on at most ``max_rows`` different rows with text and language.
+
+    Rows are picked by a hash of their id and text, from each language in turn, so that
+    rare languages are learned too.
+    """
+    usable = (labelled.where(F.col(text).isNotNull() & F.col(language).isNotNull())
+              .select(F.xxhash64(order, text).alias("key"), F.col(text).alias("text"), F.col(language).alias("language")))
+    turn = F.row_number().over(Window.partitionBy("language").orderBy("key"))
+    picked = (usable.select("key", "language").distinct().withColumn("turn", turn).where(F.col("turn") <= max_rows)
+              .orderBy("turn", "key", "language").limit(max_rows).select("key", "language"))
+    rows = usable.join(F.broadcast(picked), ["key", "language"]).groupBy("key", "language").agg(F.min("text").alias("text"))
+    rows = sorted(rows.collect())
+    return fit([row.text for row in rows], [row.language for row in rows])
 
 
 def detect_languages(docs: DataFrame, model: LanguageModel, *, keep: list[str], text: str = "text",

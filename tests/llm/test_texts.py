@@ -178,6 +178,13 @@ def test_languages_of_unseen_documents(spark, data_root):
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows]) > 0.97
 
 
+def test_rare_languages_are_learned(spark):
+    """Texts made up for the test: one language has nearly all rows, many of them with one id."""
+    rows = [(i % 500, f"the cat and dog number {i}", "en") for i in range(1000)] + [(1, "der hund und die katze", "de"), (None, "le chat et le chien", "fr")]
+    model = language_crf.fit_on_rows(spark.createDataFrame(rows, "doc_id long, text string, lang string"), max_rows=20)
+    assert sorted(model.languages) == ["de", "en", "fr"]
+
+
 def test_language_switches_within_a_text_and_odd_texts(odd_docs, spark):
     model = language_crf.fit(["the cat and the dog went to the house with them"] * 9 + ["der hund und die katze gingen zu dem haus"] * 9,
                              ["en"] * 9 + ["de"] * 9)
