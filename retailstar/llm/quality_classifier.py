@@ -104,7 +104,8 @@ def fit_on_rows(docs: DataFrame, labels: DataFrame, *, id_column: str = "doc_id"
                 good: str = "quality", max_rows: int = 20_000) -> QualityModel | None:
     """Fit on documents that ``labels`` marks good (1) and on documents of any kind, taken as unlabelled.
 
-    At most ``max_rows`` of either are used, picked by a hash of their id. The class prior
+    At most ``max_rows`` of either are used, picked by a hash of their id, and one row of
+    each id. The class prior
     is the share of good rows among the labelled ones. Without a good document there is
     nothing to learn and the result is ``None``.
     """
@@ -117,7 +118,8 @@ def fit_on_rows(docs: DataFrame, labels: DataFrame, *, id_column: str = "doc_id"
 
     good_rows, any_rows = (
         np.array([row[1] for row in sorted(_measured(
-            docs.join(F.broadcast(sample(rows).select(id_column)), id_column), [id_column], text).collect())])
+            docs.join(F.broadcast(sample(rows).select(id_column)), id_column), [id_column], text)
+            .groupBy(id_column).agg(F.min("measures")).collect())])
         for rows in (known.where("mark = 1"), known))
     return fit(good_rows, any_rows, prior) if len(good_rows) else None
 

@@ -210,6 +210,14 @@ def test_quality_of_odd_texts(odd_docs, spark):
     assert quality_classifier.fit_on_rows(odd_docs, labels.limit(0)) is None
 
 
+def test_quality_sample_is_bounded_with_repeated_ids(spark, monkeypatch):
+    """Texts made up for the test: most rows have one id."""
+    docs = spark.createDataFrame([(max(0, i - 90), f"some text number {i}") for i in range(100)], "doc_id long, text string")
+    monkeypatch.setattr(quality_classifier, "fit", lambda good, unlabelled, prior: (len(good), len(unlabelled)))
+    labels = spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, quality int")
+    assert quality_classifier.fit_on_rows(docs, labels, max_rows=10) == (1, 10)
+
+
 def test_empty_tables(odd_docs):
     none = odd_docs.limit(0)
     assert byte_bpe.encode_texts(none, RANKS, keep=["doc_id"]).count() == 0
