@@ -13,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailstar.llm import (byte_bpe, language_crf, licenses, line_dedup, mixing, quality_classifier, quality_rules,
-                            simhash, token_counts, vectors)
+from retailstar.llm import (byte_bpe, language_crf, licenses, line_dedup, mixing, periodic_runs, quality_classifier,
+                            quality_rules, sharding, simhash, token_alignment, token_counts, vectors)
 from retailstar.llm.texts import held_out
 
 #: Source weights, given in turn to the sources in order of their names.
@@ -29,7 +29,10 @@ WINDOW_TOKENS = 4096
 #: One document in so many is held out, by a hash of its id: fold 0 for quality, fold 2 for languages.
 QUALITY_FOLDS, LANGUAGE_FOLDS = 5, 4
 
-BYTE_RANKS, PIECE_MODEL = "byte_bpe_multi_50k.tiktoken", "piece_bpe_32k.model"
+BYTE_RANKS, BYTE_LEVEL, PIECE_MODEL = "byte_bpe_multi_50k.tiktoken", "byte_bpe_50k.json", "piece_bpe_32k.model"
+
+#: Shards of the shuffled corpus.
+SHARDS = 24
 
 
 def tokenizer_file(name: str) -> str:
@@ -118,3 +121,35 @@ def encode_bytes(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def collapse_runs(docs: DataFrame) -> DataFrame:
+    """Repeated stretches of words of every document: their number, the longest one, and digests of all and of the rest."""
+    found = periodic_runs.collapse_runs(docs, keep=["doc_id"], min_length=12)
+    longest = F.array_max(F.transform("runs", lambda run: F.struct(
+        run["length"].alias("length"), (-run["start"]).alias("start"), (-run["period"]).alias("period"))))
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"]))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"), (-F.col("longest.period")).alias("period"),
+        F.floor(-1000 * F.col("longest.length") / F.col("longest.period")).cast("long").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def align_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Aligned tokens of every document by two tokenizers, and how common their links are in the corpus."""
+    files = tokenizer_file(BYTE_LEVEL), tokenizer_file(PIECE_MODEL)
+    aligned = token_alignment.align_tokens(_read(spark, folder, "documents"), *files, keep=["doc_id"])
+    digest = F.when(F.col("n_a") == 0, F.lit("")).otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    rated = token_alignment.rate_links(aligned.withColumn("groups_sha256", digest).drop("groups"), token_alignment.same_ids(*files))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard and place of every document in a uniform shuffle into shards whose row counts differ by at most one."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = _read(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return sharding.shard_rows(docs, SHARDS).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
