@@ -10,6 +10,7 @@ import json
 import os
 import re
 from array import array
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +26,8 @@ from retailstar.session import new_work_dir
 #: A linked pair of ids in one text and the number of its occurrences there.
 LINK = StructType().add("a", IntegerType(), False).add("b", IntegerType(), False).add("n", LongType(), False)
 
-#: A blank after white space, over whose start a token can reach.
-SPACED = re.compile(r"\s ")
-
-#: Before a blank that follows a visible character both tokenizers cut.
-CUT = re.compile(r"(?<=\S)(?= )")
+#: A blank or line end with what follows up to the next one that follows a visible character: there both tokenizers cut.
+UNIT = re.compile(r"[ \n]\s*\S*(?:[^\S \n]\s*\S*)*")
 
 #: Units whose alignment a task remembers before it starts afresh.
 REMEMBERED = 1 << 19
@@ -60,8 +58,15 @@ def piece_tokens(model: sentencepiece.SentencePieceProcessor) -> list[bytes]:
             for i in range(model.get_piece_size())]
 
 
+def _flat(ids: list[list[int]], lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All ids in one array, how many each list has, and the bytes up to the end of each id."""
+    sizes = np.array([len(x) for x in ids], np.int64)
+    flat = np.fromiter(chain.from_iterable(ids), np.int64, int(sizes.sum()))
+    return flat, sizes, np.cumsum(lengths[flat])
+
+
 class Aligner:
-    """Aligns texts unit by unit: a blank and what follows up to the next place where both tokenizers cut."""
+    """Aligns texts unit by unit, each between two places where both tokenizers cut."""
 
     def __init__(self, byte_level: bytes, pieces: bytes):
         self.first = tokenizers.Tokenizer.from_str(byte_level.decode())
@@ -69,7 +74,11 @@ class Aligner:
         self.second = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         self.first_bytes = letter_tokens(json.loads(byte_level)["model"]["vocab"])
         self.second_bytes = piece_tokens(self.second)
+        self.first_sizes, self.second_sizes = (np.array([len(token) for token in side]) for side in (self.first_bytes, self.second_bytes))
         self.blank = self.second.piece_to_id("▁")
+        pieces = [piece for i, piece in enumerate(self.second_bytes) if not self.second.is_byte(i)]
+        if any(b" " in piece.lstrip(b" ") or b"\n" in piece for piece in pieces):
+            raise ValueError("the model has pieces that reach over a blank or a line end")
         ids = {token: i for i, token in reversed(list(enumerate(self.second_bytes)))
                if not (self.second.is_byte(i) or self.second.is_control(i) or self.second.is_unknown(i))}
         #: For every id of the first tokenizer the id of the second with the same bytes, or -1.
@@ -82,48 +91,52 @@ class Aligner:
         self.figures = array("q")
         self.pairs, self.ends = array("q"), array("q", [0])
 
-    def units(self, text: str) -> list[str]:
-        """The text with a blank before it, cut where both tokenizers cut."""
-        return CUT.split(" " + text) if SPACED.search(" " + text) else [" " + unit for unit in text.split(" ")]
-
     def learn(self, units: set[str]) -> None:
         """Tokenise and align units not met before."""
         if len(self.known) + len(units) > REMEMBERED:
             self._forget()
         units = list(units)
         first = self.first.encode_batch(units, add_special_tokens=False)
-        second = self.second.encode([unit[1:] for unit in units], num_threads=1)
-        for unit, a, b in zip(units, first, second):
-            self.known[unit] = len(self.groups)
-            self._add(unit.encode(), a.ids, b or [self.blank])
-
-    def _add(self, unit: bytes, first: list[int], second: list[int]) -> None:
-        sides = [self.first_bytes[i] for i in first], [self.second_bytes[i] for i in second]
-        if b"".join(sides[0]) != unit or b"".join(sides[1]) != unit:
-            self.groups.append("")
-            self.figures.extend((0, 0, 0, 0, 1))
-            self.ends.append(len(self.pairs))
-            return
-        groups, links, i, j = [], 0, 0, 0
-        while i < len(first):
-            start, a_end, b_end = (i, j), len(sides[0][i]), len(sides[1][j])
-            i, j = i + 1, j + 1
-            while a_end != b_end:
-                if a_end < b_end:
-                    a_end, i = a_end + len(sides[0][i]), i + 1
-                else:
-                    b_end, j = b_end + len(sides[1][j]), j + 1
-            mine, theirs = first[start[0]:i], second[start[1]:j]
-            groups.append(",".join(map(str, mine)) + "|" + ",".join(map(str, theirs)))
-            links += len(mine) * len(theirs)
-            self.pairs.extend(a << 32 | b for a in mine for b in theirs)
-        self.groups.append(";".join(groups))
-        self.figures.extend((len(first), len(second), len(groups), links, 0))
-        self.ends.append(len(self.pairs))
+        # The model puts a blank before every text: it stands for the unit's own one, or is dropped before a line end.
+        second = self.second.encode([unit.removeprefix(" ") for unit in units], num_threads=1)
+        sides = [], []
+        for number, (unit, a, b) in enumerate(zip(units, first, second), len(self.groups)):
+            a, b, encoded = a.ids, b[1:] if unit[0] == "\n" else b or [self.blank], unit.encode()
+            whole = b"".join(map(self.first_bytes.__getitem__, a)) == b"".join(map(self.second_bytes.__getitem__, b)) == encoded
+            self.known[unit] = number
+            sides[0].append(a if whole else [])
+            sides[1].append(b if whole else [])
+        self._add(*sides)
+
+    def _add(self, first: list[list[int]], second: list[list[int]]) -> None:
+        """Remember the groups and links of new units; a unit without tokens was not given back whole."""
+        (a, a_sizes, a_ends), (b, b_sizes, b_ends) = (
+            _flat(ids, lengths) for ids, lengths in ((first, self.first_sizes), (second, self.second_sizes)))
+        cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        a_group, b_group = np.searchsorted(cuts, a_ends), np.searchsorted(cuts, b_ends)
+        a_count, b_count = np.bincount(a_group, minlength=len(cuts)), np.bincount(b_group, minlength=len(cuts))
+        a_upto, b_upto = np.cumsum(a_count), np.cumsum(b_count)
+
+        times = b_count[a_group]
+        inner = np.arange(int(times.sum())) - np.repeat(np.cumsum(times) - times, times)
+        self.pairs.frombytes((np.repeat(a, times) << 32 | b[np.repeat((b_upto - b_count)[a_group], times) + inner]).tobytes())
+        owner = np.repeat(np.arange(len(first)), a_sizes)
+        links = np.bincount(owner, times, len(first)).astype(np.int64)
+        groups = np.bincount(owner[a_upto - 1], minlength=len(first))
+        self.ends.frombytes((self.ends[-1] + np.cumsum(links)).tobytes())
+        self.figures.frombytes(np.stack([a_sizes, b_sizes, groups, links, a_sizes == 0], axis=1).astype(np.int64).tobytes())
+
+        ids, marks = np.empty(len(a) + len(b), np.int64), np.full(len(a) + len(b), ",")
+        ids[np.arange(len(a)) + (b_upto - b_count)[a_group]] = a
+        ids[np.arange(len(b)) + a_upto[b_group]] = b
+        marks[a_upto + b_upto - b_count - 1], marks[a_upto + b_upto - 1] = "|", ";"
+        listed = [f"{i}{mark}" for i, mark in zip(ids.tolist(), marks.tolist())]
+        ends = np.cumsum(a_sizes + b_sizes).tolist()
+        self.groups += ["".join(listed[start:end])[:-1] for start, end in zip([0, *ends], ends)]
 
     def align(self, texts: list[str]) -> list:
         """Token counts, groups and links of every text, as columns."""
-        split = [self.units(text) if text else [] for text in texts]
+        split = [UNIT.findall(" " + text) if text else [] for text in texts]
         met = set().union(*split)
         if missing := met - self.known.keys():
             self.learn(missing)
