@@ -23,11 +23,8 @@ CHAIN_WORDS = 128
 WEIGHT_BITS = 18
 WEIGHTS = 1 << WEIGHT_BITS
 
-#: Letters of a marked word that its features see.
-WIDTH = 26
-
 #: Odd factors that mix letters into hashes.
-MIX = np.random.default_rng(42).integers(1 << 60, 1 << 62, WIDTH + 3, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+MIX = np.random.default_rng(42).integers(1 << 60, 1 << 62, 5, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 #: Words whose scores a task remembers before it starts afresh.
 REMEMBERED = 1 << 19
@@ -38,20 +35,21 @@ UNKNOWN = "und"
 def feature_table(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashed features of all words in a row, and where each word's begin.
 
-    They are the word itself (the lexicon) and its runs of two and three letters. The
-    word is marked at both ends, so the runs there are its prefixes and suffixes. Of a
-    very long word the first and last letters count.
+    They are the word itself (the lexicon) and all its runs of two and three letters. The
+    word is marked at both ends, so the runs there are its prefixes and suffixes.
     """
-    half = WIDTH // 2 - 1
-    marked = [f"^{w if len(w) <= 2 * half else w[:half] + w[-half:]}$" for w in words]
-    letters = np.array(marked, f"U{WIDTH}").view(np.uint32).reshape(-1, WIDTH).astype(np.uint64)
-    two = letters[:, :-1] * MIX[0] + letters[:, 1:] * MIX[1]
-    three = two[:, :-1] + letters[:, 2:] * MIX[2]
-    whole = (letters * MIX[3:3 + WIDTH]).sum(axis=1, keepdims=True)
-    hashes = np.concatenate((whole, two, three), axis=1)
-    used = np.concatenate((letters[:, :1], letters[:, 1:], letters[:, 2:]), axis=1) > 0
-    starts = np.cumsum(used.sum(axis=1)) - used.sum(axis=1)
-    return (hashes[used] * MIX[2] >> np.uint64(64 - WEIGHT_BITS)).astype(np.int64), starts
+    sizes = np.array([len(word) + 2 for word in words])
+    letters = np.frombuffer("".join(f"^{word}$" for word in words).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    starts = np.cumsum(sizes) - sizes
+    owner = np.repeat(np.arange(len(words)), sizes)
+    factors = np.cumprod(np.full(sizes.max(), MIX[3]))
+    whole = np.add.reduceat((letters + MIX[4]) * factors[np.arange(len(letters)) - starts[owner]], starts)
+    two = letters[:-1] * MIX[0] + letters[1:] * MIX[1]
+    three = two[:-1] + letters[2:] * MIX[2]
+    inner, middle = owner[1:] == owner[:-1], owner[2:] == owner[:-2]
+    order = np.argsort(np.concatenate((np.arange(len(words)), owner[:-1][inner], owner[:-2][middle])), kind="stable")
+    hashes = np.concatenate((whole, two[inner], three[middle]))[order]
+    return (hashes * MIX[2] >> np.uint64(64 - WEIGHT_BITS)).astype(np.int64), 2 * starts - 2 * np.arange(len(words))
 
 
 def chains(tokens: list[int], line_end: int) -> tuple[np.ndarray, np.ndarray]:

@@ -69,7 +69,8 @@ class PrefixCounter:
             if len(counts) + len(missing) > REMEMBERED:
                 counts.clear()
                 missing = set(units)
-            simple = [unit for unit in missing if unit.count(" ") == 1]
+            counts[" "] = 1  # by itself: beside another unit it would merge with that one's blank
+            simple = [unit for unit in missing if unit.count(" ") == 1 and unit != " "]
             for start in range(0, len(simple), 1000):
                 counts.update(self._count_simple(simple[start:start + 1000]))
             spaced = [unit for unit in missing if unit.count(" ") > 1]
@@ -155,7 +156,8 @@ def count_tokens(docs: DataFrame, model_file: str, *, keep: list[str], text: str
     word ends and how many tokens the text has up to there; and ``char_tokens``: how many
     it has up to each character. From these, cuts and budgets are answered with array
     functions. A null or empty text has no bytes, tokens or
-    prefixes. No begin, end or other special tokens are counted.
+    prefixes. No begin, end or other special tokens are counted. Repeated rows are each
+    counted; an empty table gives an empty result.
     """
     load = _counter(docs.sparkSession, model_file)
 

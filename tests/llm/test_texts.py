@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import hashlib
 import os
 import re
@@ -226,3 +227,37 @@ def test_empty_tables(odd_docs):
     assert licenses.scan_licenses(none, keep=["doc_id"]).count() == 0
     assert language_crf.detect_languages(none, language_crf.fit_on_rows(none), keep=["doc_id"]).count() == 0
     assert quality_classifier.score_quality(none, None, keep=["doc_id"]).count() == 0
+
+
+def test_token_counts_of_texts_that_end_in_a_blank():
+    library = sentencepiece.SentencePieceProcessor(model_file=PIECES)
+    counter = token_counts.PrefixCounter(open(PIECES, "rb").read())
+    random = np.random.default_rng(4)
+    parts = ["In", "2019", "we", "7", "漢字", "shops.", "", "\n", "é"]
+    texts = ["In 2019 we sold 33 units to 7 shops. ", "漢字 ", " ", "7 "] + [
+        "".join(part + " " * random.integers(1, 3) for part in random.choice(parts, random.integers(1, 7))) for _ in range(2000)]
+    assert [sum(counter.unit_counts(counter.units(text))) for text in texts] == [len(library.encode(text)) for text in texts]
+
+
+def test_every_letter_is_a_feature():
+    words = ["a" * 30 + "b" + "a" * 30, "a" * 30 + "c" + "a" * 30, "ab"]
+    hashes, starts = language_crf.feature_table(words)
+    features = [sorted(part.tolist()) for part in np.split(hashes, starts[1:])]
+    assert features[0] != features[1] and [len(part) for part in features] == [1 + 62 + 61] * 2 + [1 + 3 + 2]
+
+
+def test_forward_backward_matches_all_label_paths():
+    random = np.random.default_rng(6)
+    scores, transitions, lengths = random.normal(size=(9, 3)), random.normal(size=(3, 3)), np.array([4, 1, 4])
+    expected, pairs = np.zeros_like(scores), np.zeros((3, 3))
+    for start, length in zip((0, 4, 5), lengths):
+        paths = list(itertools.product(range(3), repeat=int(length)))
+        weights = np.array([np.exp(sum(scores[start + i, label] for i, label in enumerate(path))
+                                   + sum(transitions[a, b] for a, b in zip(path, path[1:]))) for path in paths])
+        for path, weight in zip(paths, weights / weights.sum()):
+            for i, label in enumerate(path):
+                expected[start + i, label] += weight
+            for a, b in zip(path, path[1:]):
+                pairs[a, b] += weight
+    counted = np.zeros((3, 3))
+    assert np.allclose(language_crf.marginals(scores, lengths, transitions, counted), expected) and np.allclose(counted, pairs)
