@@ -169,6 +169,9 @@ customer_first_purchase = _report(reports.customer_first_purchase)
 approx_distinct_customers_by_store_quarter = _report(reports.approx_distinct_customers_by_store_quarter)
 approx_line_total_quantiles = _report(reports.approx_line_total_quantiles)
 fact_row_count = _report(reports.fact_row_count)
+customer_cohort_retention = _report(reports.customer_cohort_retention)
+cross_sell_rules = _report(reports.cross_sell_rules)
+product_demand_forecast = _report(reports.product_demand_forecast)
 
 
 def order_product_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from retailstar.functions.columns import (
     calendar_part, day_type, half_year, outlier_flag, round_half_even, season)
-from retailstar.operators import pairs
+from retailstar.operators import baskets, pairs
 from retailstar.operators.analytics import (
     attach_group_totals, conditional_sum, filter_year, money, period_change, previous_period,
     rollup_sum, top_k, top_k_per_group)
 from retailstar.operators.joins import lookup_join
+from retailstar.plans import demand
 from retailstar.plans.star import Star
 from retailstar.sources.sinks import publish_view
 
@@ -329,6 +330,24 @@ def customer_first_purchase(star: Star) -> DataFrame:
         F.col("__first.store_id").alias("first_store_id"), "lines", "orders")
 
 
+def customer_cohort_retention(star: Star) -> DataFrame:
+    """How many customers of each first-purchase month buy in each later month, and what they spend.
+
+    Rows are summed by customer and month first, each within its task, so an account that
+    is on a large share of all orders is one row a month from then on.
+    """
+    month = F.trunc("order_date", "month")
+    buys = star.fact.groupBy("customer_id", month.alias("month")).agg(F.sum("total_sales").alias("spent"))
+    firsts = buys.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    grouped = lookup_join(buys, firsts, "customer_id").groupBy("cohort_month", since.cast("int").alias("months_since")).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("spent").alias("revenue"))
+    sizes = firsts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))  # one row for each month
+    return grouped.join(F.broadcast(sizes), "cohort_month").select(
+        "cohort_month", "months_since", "cohort_size", "customers",
+        (F.col("customers") / F.col("cohort_size")).alias("retention"), F.col("revenue").cast("double").alias("revenue"))
+
+
 def revenue_by_gender_quarter(star: Star) -> DataFrame:
     """Revenue, units and lines per gender value as stored in the fact, year and quarter."""
     fact = star.fact.select("gender", "order_date", "quantity_ordered", "total_sales")
@@ -379,6 +398,16 @@ def approx_line_total_quantiles(star: Star) -> DataFrame:
             .orderBy("store_id"))
 
 
+def cross_sell_rules(star: Star) -> DataFrame:
+    """Which products to offer with which others, from all product sets bought often in one order."""
+    return baskets.cross_sell_rules(star.fact)
+
+
+def product_demand_forecast(star: Star) -> DataFrame:
+    """Expected and actual units of every product in the second half of 2020."""
+    return demand.product_demand_forecast(star.fact)
+
+
 def fact_row_count(star: Star) -> DataFrame:
     """The number of sales fact rows, repeated rows counted each time."""
     return star.fact.agg(F.count(F.lit(1)).alias("row_count"))
