@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retailstar import schemas
 from retailstar.operators import dimensions, enrich
-from retailstar.plans import audits, reports, warehouse
+from retailstar.plans import audits, maintenance, reports, warehouse
 from retailstar.plans.star import star_from_catalog, star_from_tables
 from retailstar.session import new_work_dir
 from retailstar.sources import sinks, tables
@@ -213,12 +213,18 @@ def _outputs(database: str, location: str) -> warehouse.LoadOutputs:
                                  staging_path=f"{location}/staging")
 
 
+def loaded_warehouse(spark: SparkSession, tables_dir: str, purpose: str) -> tuple[str, str, warehouse.LoadOutputs]:
+    """Build a new warehouse and run the load job once; returns its database, folder and outputs."""
+    database, location = _fresh_warehouse(spark, tables_dir, purpose)
+    outputs = _outputs(database, location)
+    warehouse.load_sales_fact(tables.order_feed(spark, tables_dir), star_from_catalog(spark, database), outputs)
+    spark.catalog.refreshTable(outputs.fact_table)
+    return database, location, outputs
+
+
 def load_sales_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build a warehouse, run the load job once and read the sales fact back."""
-    database, location = _fresh_warehouse(spark, tables_dir, "load")
-    star = star_from_catalog(spark, database)
-    warehouse.load_sales_fact(tables.order_feed(spark, tables_dir), star, _outputs(database, location))
-    spark.catalog.refreshTable(f"{database}.sales_fact")
+    database, _, _ = loaded_warehouse(spark, tables_dir, "load")
     return spark.table(f"{database}.sales_fact").select(*schemas.STORED_FACT_COLUMNS)
 
 
@@ -250,6 +256,15 @@ def export_fact_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.read_fact_csv(spark, path)
 
 
+def erase_repeated_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load a warehouse, erase every customer who is on two or more lines of the customer file, and read the fact back."""
+    database, location, outputs = loaded_warehouse(spark, tables_dir, "erase")
+    listed = tables.customer_file(spark, tables_dir).groupBy("customer_id").count().where("count > 1")
+    maintenance.erase_customers(listed, database, {"rejects": outputs.reject_path, "quarantine": outputs.quarantine_path,
+                                                   "staging": outputs.staging_path}, outputs.csv_path, location)
+    return spark.table(outputs.fact_table).select(*schemas.STORED_FACT_COLUMNS)
+
+
 def load_uploaded_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split, type and validate uploaded feed text, enrich it and append it to a new warehouse's fact."""
     from retailstar.plans.uploads import load_uploaded_feed as load_uploads

@@ -9,6 +9,7 @@ files.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,6 +80,22 @@ def build_warehouse(spark: SparkSession, customer_file: DataFrame, product_file:
     return table_counts(spark, database)
 
 
+def create_quarterly_view(spark: SparkSession, database: str) -> str:
+    """Create the lasting view ``store_quarterly_sales`` over the warehouse tables; returns its name.
+
+    The view is stored in the catalog, so later sessions find it, and it reads the fact
+    anew each time, so it follows every later load.
+    """
+    view = f"`{database}`.`store_quarterly_sales`"
+    spark.sql(f"""
+        CREATE OR REPLACE VIEW {view} AS
+        SELECT s.store_name, CAST(year(f.order_date) AS INT) AS year, CAST(quarter(f.order_date) AS INT) AS quarter,
+               CAST(sum(f.total_sales) AS DOUBLE) AS quarterly_sales
+        FROM `{database}`.sales_fact f JOIN `{database}`.stores s ON f.store_id = s.store_id
+        GROUP BY s.store_name, year(f.order_date), quarter(f.order_date)""")
+    return view
+
+
 def table_counts(spark: SparkSession, database: str) -> DataFrame:
     """Row count of every warehouse table."""
     frames = [spark.table(f"{database}.{t}").agg(F.count(F.lit(1)).alias("row_count"))
@@ -124,7 +141,8 @@ class LoadCounts:
     rows_malformed: int
 
 
-def load_sales_fact(order_feed: DataFrame, star: Star, outputs: LoadOutputs) -> LoadCounts:
+def load_sales_fact(order_feed: DataFrame, star: Star, outputs: LoadOutputs,
+                    store: Callable[[DataFrame], None] | None = None) -> LoadCounts:
     """The load job: type and validate every feed row, enrich, append and divert.
 
     Matched rows are appended to the fact table (partitioned by order
@@ -132,7 +150,8 @@ def load_sales_fact(order_feed: DataFrame, star: Star, outputs: LoadOutputs) ->
     with their original values to the quarantine, and this run's fact rows
     replace the CSV copy. The classified feed is staged once (see
     :func:`stage_classified`) and read by all four writes. Nothing is
-    deduplicated, so a rerun appends again.
+    deduplicated, so a rerun appends again. With ``store`` the fact rows go there,
+    for instance into a database, and not to the fact table.
     """
     typed = enrich.type_transactions(order_feed, keep_text=True)
     classified = enrich.classify_feed(typed, star.products, star.customers,
@@ -141,19 +160,22 @@ def load_sales_fact(order_feed: DataFrame, star: Star, outputs: LoadOutputs) ->
     enrich.quarantined_rows(staged).write.mode("append").parquet(outputs.quarantine_path)
     enrich.rejected_rows(staged).write.mode("append").parquet(outputs.reject_path)
     fact = enrich.loaded_rows(staged)
-    sinks.append_fact(fact, outputs.fact_table)
+    if store:
+        store(fact)
+    else:
+        sinks.append_fact(fact, outputs.fact_table)
     sinks.export_fact_csv(fact, outputs.csv_path)
     counts = outcome_counts(staged).first()
     return LoadCounts(int(counts["rows_loaded"]), int(counts["rows_rejected"]),
                       int(counts["rows_malformed"]))
 
 
-def outcome_counts(classified: DataFrame) -> DataFrame:
-    """One row: the number of loaded, rejected and malformed rows of a classified feed."""
+def outcome_counts(classified: DataFrame, *keys: str) -> DataFrame:
+    """The number of loaded, rejected and malformed rows of a classified feed, in all or by ``keys``."""
     def count_of(outcome: str):
         return F.count(F.when(F.col("outcome") == outcome, F.lit(1))).alias(f"rows_{outcome}")
-    return classified.agg(count_of(enrich.LOADED), count_of(enrich.REJECTED),
-                          count_of(enrich.MALFORMED))
+    return classified.groupBy(*keys).agg(count_of(enrich.LOADED), count_of(enrich.REJECTED),
+                                          count_of(enrich.MALFORMED))
 
 
 def replace_table(spark: SparkSession, df: DataFrame, database: str, table: str,

@@ -47,8 +47,9 @@ def sink_roots(base: str, ledger: bool = False, fact_table: str | None = None) -
 
     With ``ledger`` the load also records the feed files (``file_name``) it
     loaded and skips rows of files an earlier batch recorded, so rerunning
-    an incremental load even from a new checkpoint loads no file twice. This
-    needs every landed file to hold whole feed files.
+    an incremental load even from a new checkpoint loads no file twice; a batch
+    that was stopped before its record is finished first. This needs every
+    landed file to hold whole feed files.
     """
     b = base.rstrip("/")
     return StreamSinks(fact=f"{b}/fact", rejects=f"{b}/rejects", quarantine=f"{b}/quarantine",
@@ -129,6 +130,25 @@ def _already_loaded_files(spark: SparkSession, ledger: str, load: str, batch_id:
     return recorded.where((F.col("load") != load) | (F.col("batch") != batch_id)).select("file_name").distinct()
 
 
+def _record_files(staged: DataFrame, ledger: str, load: str, batch_id: int) -> None:
+    staged.select("file_name").distinct().write.mode("overwrite").parquet(_batch_dir(ledger, load, batch_id))
+
+
+def finish_stopped_batches(spark: SparkSession, roots: StreamSinks) -> None:
+    """Write all outputs of batches that were staged but not recorded, and record them.
+
+    Such a batch may have reached some outputs. Storing it again leaves one copy, and its
+    files are then known to a load from any checkpoint.
+    """
+    for load in list_dir(spark, roots.staging):
+        for batch in list_dir(spark, f"{roots.staging}/{load}"):
+            staged = f"{roots.staging}/{load}/{batch}"
+            if path_exists(spark, f"{staged}/_SUCCESS") and not path_exists(spark, f"{roots.ledger}/{load}/{batch}/_SUCCESS"):
+                rows, names = spark.read.parquet(staged), (load.split("=", 1)[1], int(batch.split("=", 1)[1]))
+                _write_outcomes(rows, roots, *names)
+                _record_files(rows, roots.ledger, *names)
+
+
 def feed_batch_writer(star: Star, roots: StreamSinks, load: str):
     """A ``foreachBatch`` function that types, classifies and writes one batch of landed feed rows.
 
@@ -138,11 +158,14 @@ def feed_batch_writer(star: Star, roots: StreamSinks, load: str):
     copy, unknown keys to rejects, malformed rows with their original
     values to the quarantine; the batch's counts go to the progress sink.
     With a ledger, files recorded by an earlier batch are skipped and the
-    batch's files are recorded once its other outputs are written.
+    batch's files are recorded once its other outputs are written. A batch
+    that is delivered again after that is complete and changes nothing.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if roots.ledger:
+            if path_exists(spark, f"{_batch_dir(roots.ledger, load, batch_id)}/_SUCCESS"):
+                return
             seen = _already_loaded_files(spark, roots.ledger, load, batch_id)
             if seen is not None:
                 batch = batch.join(F.broadcast(seen), "file_name", "left_anti") \
@@ -153,8 +176,7 @@ def feed_batch_writer(star: Star, roots: StreamSinks, load: str):
         staged = stage_classified(classified, _batch_dir(roots.staging, load, batch_id), "overwrite")
         _write_outcomes(staged, roots, load, batch_id)
         if roots.ledger:
-            (staged.select("file_name").distinct()
-             .write.mode("overwrite").parquet(_batch_dir(roots.ledger, load, batch_id)))
+            _record_files(staged, roots.ledger, load, batch_id)
     return write_batch
 
 
@@ -174,7 +196,8 @@ def _write_outcomes(classified: DataFrame, roots: StreamSinks, load: str, batch_
     enrich.rejected_rows(classified).write.mode("overwrite").parquet(_batch_dir(roots.rejects, load, batch_id))
     (enrich.quarantined_rows(classified).write.mode("overwrite")
      .parquet(_batch_dir(roots.quarantine, load, batch_id)))
-    outcome_counts(classified).write.mode("overwrite").parquet(_batch_dir(roots.progress, load, batch_id))
+    (outcome_counts(classified, "file_name").write.mode("overwrite")
+     .parquet(_batch_dir(roots.progress, load, batch_id)))
 
 
 def stream_to_warehouse(feed_stream: DataFrame, star: Star, roots: StreamSinks, checkpoint: str,
@@ -185,6 +208,8 @@ def stream_to_warehouse(feed_stream: DataFrame, star: Star, roots: StreamSinks,
     ``available_now`` processes what has landed and stops (an incremental
     batch load); otherwise it runs with ``processing_time`` triggers.
     """
+    if roots.ledger:
+        finish_stopped_batches(feed_stream.sparkSession, roots)
     load = load_id(feed_stream.sparkSession, checkpoint)
     writer = feed_stream.writeStream.foreachBatch(feed_batch_writer(star, roots, load)).option(
         "checkpointLocation", checkpoint)
@@ -205,6 +230,20 @@ def load_progress(spark: SparkSession, roots: StreamSinks) -> DataFrame:
                           for c in ("rows_loaded", "rows_rejected", "rows_malformed")])
 
 
+def feed_reconciliation(spark: SparkSession, roots: StreamSinks) -> DataFrame:
+    """Per feed file, the rows that a streaming load has loaded, rejected and found malformed so far.
+
+    Each batch stores its own counts by file and replaces them when it is delivered again,
+    so restarts and replays count nothing twice. A file that came in several batches has
+    one row with its full counts.
+    """
+    progress = read_sink(spark, roots.progress)
+    if progress is None:
+        return spark.createDataFrame([], "file_name string, loaded_rows bigint, rejected_rows bigint, malformed_rows bigint")
+    return progress.groupBy("file_name").agg(*[F.sum(f"rows_{outcome}").alias(f"{outcome}_rows")
+                                               for outcome in ("loaded", "rejected", "malformed")])
+
+
 def read_stream_fact(spark: SparkSession, roots: StreamSinks) -> DataFrame:
     """The fact rows written by a streaming load, with ``order_year``."""
     if roots.fact_table:
@@ -291,6 +330,6 @@ def read_latest_result(spark: SparkSession, output: str) -> DataFrame | None:
 
 __all__ = ["StreamSinks", "sink_roots", "snapshot_dimensions", "read_feed_stream",
            "read_feed_text_stream", "stream_enrich", "feed_batch_writer", "stream_to_warehouse",
-           "load_progress", "read_stream_fact", "read_sink", "upload_batch_writer",
+           "load_progress", "feed_reconciliation", "finish_stopped_batches", "read_stream_fact", "read_sink", "upload_batch_writer",
            "stream_uploaded_feed", "store_quarterly_sales_stream", "start_store_quarterly_sales",
            "read_latest_result", "load_id"]

@@ -103,3 +103,36 @@ def test_repeated_delivery_leaves_one_copy(spark, scratch):
         sinks.deliver_fact(fact, "golden_replay.sales_fact", delivery)
     spark.catalog.refreshTable("golden_replay.sales_fact")
     assert spark.table("golden_replay.sales_fact").count() == 2 * fact.count()
+
+
+def test_stop_before_the_record_and_a_new_checkpoint_load_each_file_once(spark, scratch, monkeypatch):
+    star, feed = _star(spark, scratch)
+    roots = fs.sink_roots(f"{scratch}/sinks", ledger=True)
+    feed.coalesce(1).write.parquet(f"{scratch}/landing")
+    record = fs._record_files
+
+    def stop(*_):
+        raise RuntimeError("stopped midway")
+
+    for checkpoint, step in (("first", stop), ("second", record), ("second", record)):
+        monkeypatch.setattr(fs, "_record_files", step)
+        query = fs.stream_to_warehouse(fs.read_feed_stream(spark, f"{scratch}/landing"), star, roots, f"{scratch}/{checkpoint}")
+        try:
+            query.awaitTermination()
+        except Exception:
+            assert step is stop
+    assert fs.read_stream_fact(spark, roots).count() == 9
+    assert [tuple(row) for row in fs.feed_reconciliation(spark, roots).collect()] == [("feed_1.csv", 9, 2, 0)]
+
+
+def test_lasting_view_follows_loads(spark, scratch):
+    star, feed = _star(spark, scratch)
+    customer_file, product_file, _ = golden.frames(spark)
+    warehouse.build_warehouse(spark, customer_file, product_file, "golden_view", f"{scratch}/warehouse", reset=True)
+    view = warehouse.create_quarterly_view(spark, "golden_view")
+    assert spark.newSession().table(view).count() == 0
+    fact = enrich.enrich_transactions(enrich.type_transactions(feed), star.products, star.customers)
+    sinks.append_fact(fact, "golden_view.sales_fact")
+    assert sorted(tuple(row) for row in spark.newSession().table(view).collect()) == [
+        ("Store A", 2019, 1, 60.5), ("Store A", 2019, 3, 90.25), ("Store B", 2019, 1, 10.0), ("Store B", 2019, 4, 50.0),
+        ("Store B", 2020, 1, 5.0)]
