@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retailstar.llm.texts import whole_row
+from retailstar.operators.joins import fits_broadcast
 from retailstar.session import shared_dir
 
 #: A word is a run of characters other than blanks and the controls tab to carriage return.
@@ -53,6 +55,11 @@ def source_targets(sources: DataFrame, max_epochs: int) -> DataFrame:
             .drop("level"))
 
 
+def _per_source(sources: DataFrame) -> DataFrame:
+    """Broadcast a table with one row per source when it was measured small, so that a large source stays in many tasks."""
+    return F.broadcast(sources) if fits_broadcast(sources) else sources
+
+
 def mix_sources(docs: DataFrame, *, id_column: str = "doc_id", text: str = "text", source: str = "source",
                 quality: Column | None = None, weights: list[int], max_epochs: int = 3,
                 seed: int = 7) -> DataFrame:
@@ -88,22 +95,22 @@ def mix_sources(docs: DataFrame, *, id_column: str = "doc_id", text: str = "text
     border = (running.join(plan, running["mix_source"].eqNullSafe(plan["mix_source"]))
               .where("before <= rest and before + slot_size > rest")
               .select(running["mix_source"].alias("border_source"), F.col("slot").alias("border_slot"), "before", "rest"))
-    inside = sizes.join(border, sizes["mix_source"].eqNullSafe(border["border_source"])
+    inside = sizes.join(_per_source(border), sizes["mix_source"].eqNullSafe(border["border_source"])
                         & (sizes["slot"] == border["border_slot"]))
     upto = Window.partitionBy("border_source").orderBy("mix_key").rangeBetween(Window.unboundedPreceding, 0)
     cut = (inside.withColumn("reached", F.col("before") + F.sum("size").over(upto) - F.col("size") / 2)
            .groupBy("border_source", "border_slot")
            .agg(F.max(F.when(F.col("reached") <= F.col("rest"), F.col("mix_key"))).alias("cut")))
     plan = (plan.join(cut, plan["mix_source"].eqNullSafe(cut["border_source"]), "left")
-            .select("mix_source", "source_size", "target", "epochs", "border_slot", "cut"))
+            .select("mix_source", "source_size", "target", "epochs", "border_slot", "cut").checkpoint())
 
     added = ("size", "source_size", "target", "copies", "taken")
     kept = [name for name in docs.columns if name not in added]
-    sized = docs.select(F.struct(*[F.col(name) for name in docs.columns]).alias("doc"),
+    sized = docs.select(whole_row(docs).alias("doc"),
                         F.col(source).alias("own_source"), size.alias("size"), key.alias("mix_key"))
     chosen = ((F.floor(SLOTS * (1 - F.exp(-F.col("mix_key")))) < F.col("border_slot"))
               | (F.col("mix_key") <= F.col("cut")))
-    return (sized.join(plan, F.col("own_source").eqNullSafe(F.col("mix_source")))
+    return (sized.join(_per_source(plan), F.col("own_source").eqNullSafe(F.col("mix_source")))
             .withColumn("copies", F.least(F.col("epochs") + F.coalesce(chosen, F.lit(False)).cast("int"),
                                           F.lit(max_epochs)).cast("int"))
             .withColumn("taken", F.col("copies") * F.col("size"))

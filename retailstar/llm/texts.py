@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
@@ -60,3 +60,8 @@ def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 def held_out(id_column, folds: int, fold: int):
     """Whether a row belongs to the held-out fold: the CRC-32 of its id as text, modulo ``folds``."""
     return F.crc32(id_column.cast("string").cast("binary")) % folds == fold
+
+
+def whole_row(docs: DataFrame) -> Column:
+    """All columns of a row as one struct, whatever their names; a dot or a backtick in a name is part of it."""
+    return F.struct(*[docs[f"`{name.replace('`', '``')}`"] for name in docs.columns])

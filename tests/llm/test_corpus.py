@@ -196,6 +196,14 @@ def test_mix_of_odd_rows(spark, odd_docs):
     assert mixing.mix_sources(odd_docs.limit(0), weights=[1]).count() == 0
 
 
+def test_mix_and_pipeline_take_names_with_dots(spark, data_root):
+    docs = spark.createDataFrame([(i, f"line {i}\nfine words here", "a", i) for i in range(9)],
+                                 "doc_id long, text string, source string, `n.lines` long")
+    assert mixing.mix_sources(docs, weights=[1]).where("`n.lines` = doc_id").count() == 9
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        assert stage(spark, docs, f"{data_root}/sf0.001").columns == docs.columns
+
+
 def test_good_documents_are_taken_more_often(spark):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 2000, "fine words here")
                                     .otherwise("### *** $$$").alias("text"), (F.col("id") % 2).cast("string").alias("source"))

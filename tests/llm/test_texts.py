@@ -261,3 +261,39 @@ def test_forward_backward_matches_all_label_paths():
                 pairs[a, b] += weight
     counted = np.zeros((3, 3))
     assert np.allclose(language_crf.marginals(scores, lengths, transitions, counted), expected) and np.allclose(counted, pairs)
+
+
+def test_quality_risk_slopes_match_differences():
+    random = np.random.default_rng(3)
+    good, other = random.normal(1, 1, 6), random.normal(0, 1, 9)
+    for risk in (quality_classifier.contrast_risk, lambda a, b: quality_classifier.unbiased_risk(a, b, 0.4)):
+        _, *slopes = risk(good, other)
+        for which, slope in enumerate(slopes):
+            for at in range(len(slope)):
+                ends = []
+                for step in (1e-5, -1e-5):
+                    logits = [good.copy(), other.copy()]
+                    logits[which][at] += step
+                    ends.append(risk(*logits)[0])
+                assert abs((ends[0] - ends[1]) / 2e-5 - slope[at]) < 1e-6
+
+
+@pytest.mark.parametrize("share", [0.3, 0.8])
+def test_share_of_good_rows_is_estimated_without_bad_ones(share):
+    random = np.random.default_rng(5)
+
+    def rows(n, centre):
+        return np.column_stack((random.normal(centre, 1, (n, 3)), np.full((n, quality_classifier.PIECE_SLOTS), 1 / 256)))
+
+    unlabelled = random.permutation(np.concatenate((rows(int(6000 * share), 2), rows(int(6000 * (1 - share)), -2))))
+    assert abs(quality_classifier.class_prior(rows(3000, 2), unlabelled) - share) < 0.06
+
+
+def test_bad_texts_are_rejected_with_good_labels_alone(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    docs, labels = spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet")
+    model = queries.quality_model(docs, labels.where("quality = 1"))
+    quality = {row.doc_id: row.quality for row in labels.collect()}
+    scores = quality_classifier.score_quality(docs, model, keep=["doc_id"]).collect()
+    for mark in (0, 1):
+        assert np.mean([(row.score >= queries.GOOD_SCORE) == mark for row in scores if quality.get(row.doc_id) == mark]) > 0.9
