@@ -92,3 +92,28 @@ def attach_group_totals(df: DataFrame, keys: Sequence[str], value: str,
     totals = df.groupBy(*keys).agg(F.sum(value).alias("__group_total"),
                                    F.count(F.lit(1)).alias("__group_rows"))
     return lookup_join(df, totals, list(keys), "inner", broadcast)
+
+
+def order_statistics(rows: DataFrame, column: str, parts: int) -> list[str]:
+    """The values, as text, that cut the sorted ``column`` into ``parts`` equal parts.
+
+    Cut ``s`` is the smallest value that at least ``s / parts`` of the rows do not exceed,
+    exactly. Equal values are counted first, and the distinct ones are sorted in ranges, so
+    no task holds them all.
+    """
+    counts = rows.groupBy(F.col(column).alias("value")).count()
+    placed = counts.repartitionByRange("value").withColumn("part", F.spark_partition_id()).checkpoint()
+    sizes = placed.groupBy("part").agg(F.sum("count").alias("size"))  # one row for each range
+    every, upto = Window.partitionBy(), Window.orderBy("part")
+    before = sizes.select("part", (F.sum("size").over(upto) - F.col("size")).alias("before"), F.sum("size").over(every).alias("total"))
+    reached = F.col("before") + F.sum("count").over(Window.partitionBy("part").orderBy("value"))
+    running = placed.join(F.broadcast(before), "part").withColumn("reached", reached)
+    cuts = [F.min(F.when(parts * F.col("reached") >= s * F.col("total"), F.col("value"))).cast("string") for s in range(1, parts)]
+    return list(running.agg(*cuts).first())
+
+
+def equal_part(rows: DataFrame, column: str, parts: int) -> Column:
+    """The part, from 1 to ``parts``, of each row by its rank in ``column``: one more for every full part of rows with smaller values."""
+    kind = rows.schema[column].dataType
+    return sum((F.coalesce(F.col(column) > F.lit(cut).cast(kind), F.lit(False)).cast("int")
+                for cut in order_statistics(rows, column, parts)), F.lit(1))

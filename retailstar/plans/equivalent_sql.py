@@ -317,6 +317,29 @@ SELECT r.customer_id, r.order_date AS first_order_time, r.order_id AS first_orde
        CAST(r.lines AS BIGINT) AS lines, CAST(o.orders AS BIGINT) AS orders
 FROM ranked r JOIN orders o ON r.customer_id = o.customer_id WHERE r.rn = 1"""
 
+CUSTOMER_SEGMENTS_SQL = WAREHOUSE_CTES + """
+, buyers AS (
+  SELECT customer_id, max(order_date) AS last_order, count(DISTINCT order_id) AS orders, sum(total_sales) AS revenue
+  FROM fact GROUP BY customer_id
+)
+SELECT customer_id, last_order, CAST(orders AS BIGINT) AS orders, CAST(revenue AS DOUBLE) AS revenue,
+       CAST(1 + 5 * (rank() OVER (ORDER BY last_order) - 1) // count(*) OVER () AS INT) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER () AS INT) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY revenue) - 1) // count(*) OVER () AS INT) AS revenue_score
+FROM buyers"""
+
+MATCH_RETURNS_SQL = WAREHOUSE_CTES + """
+, returned AS (
+  SELECT *, row_number() OVER () AS n FROM fact WHERE quantity_ordered < 0
+)
+SELECT r.order_id, r.order_date AS return_date, r.customer_id, r.product_id, r.quantity_ordered, r.total_sales,
+       p.order_id AS purchase_order_id, p.order_date AS purchase_date,
+       CAST(CAST(r.order_date AS DATE) - CAST(p.order_date AS DATE) AS INT) AS days_since_purchase
+FROM returned r
+LEFT JOIN fact p ON p.customer_id = r.customer_id AND p.product_id = r.product_id
+  AND p.quantity_ordered > 0 AND p.order_date < r.order_date
+QUALIFY row_number() OVER (PARTITION BY r.n ORDER BY p.order_date DESC NULLS LAST, p.order_id DESC) = 1"""
+
 FEED_RECONCILIATION_SQL = WAREHOUSE_CTES + """
 , c AS (
   SELECT t.file_name,
@@ -519,6 +542,8 @@ BY_QUERY = {
     "revenue_by_gender_quarter": REVENUE_BY_GENDER_QUARTER_SQL,
     "supplier_quarterly_share": SUPPLIER_QUARTERLY_SHARE_SQL,
     "customer_first_purchase": CUSTOMER_FIRST_PURCHASE_SQL,
+    "customer_segments": CUSTOMER_SEGMENTS_SQL,
+    "match_returns": MATCH_RETURNS_SQL,
     "feed_reconciliation": FEED_RECONCILIATION_SQL,
     "repeated_feed_lines": REPEATED_FEED_LINES_SQL,
     "late_feed_lines": LATE_FEED_LINES_SQL,

@@ -170,6 +170,8 @@ approx_distinct_customers_by_store_quarter = _report(reports.approx_distinct_cus
 approx_line_total_quantiles = _report(reports.approx_line_total_quantiles)
 fact_row_count = _report(reports.fact_row_count)
 customer_cohort_retention = _report(reports.customer_cohort_retention)
+customer_segments = _report(reports.customer_segments)
+match_returns = _report(reports.match_returns)
 cross_sell_rules = _report(reports.cross_sell_rules)
 product_demand_forecast = _report(reports.product_demand_forecast)
 

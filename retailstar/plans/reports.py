@@ -15,11 +15,12 @@ from retailstar.functions.columns import (
     calendar_part, day_type, half_year, outlier_flag, round_half_even, season)
 from retailstar.operators import baskets, pairs
 from retailstar.operators.analytics import (
-    attach_group_totals, conditional_sum, filter_year, money, period_change, previous_period,
+    attach_group_totals, conditional_sum, equal_part, filter_year, money, period_change, previous_period,
     rollup_sum, top_k, top_k_per_group)
 from retailstar.operators.joins import lookup_join
 from retailstar.plans import demand
 from retailstar.plans.star import Star
+from retailstar.session import shared_dir
 from retailstar.sources.sinks import publish_view
 
 
@@ -398,6 +399,44 @@ def approx_line_total_quantiles(star: Star) -> DataFrame:
             .orderBy("store_id"))
 
 
+def customer_segments(star: Star, parts: int = 5) -> DataFrame:
+    """Score every customer from 1 to ``parts`` by how recently, how often and for how much they buy.
+
+    A score is the customer's part among all customers in the order of that measure, the
+    highest part best; equal values get equal scores.
+    """
+    shared_dir(star.fact.sparkSession)
+    customers = star.fact.groupBy("customer_id").agg(
+        F.max("order_date").alias("last_order"), F.count_distinct("order_id").alias("orders"),
+        F.sum("total_sales").alias("revenue")).checkpoint()
+    scores = {"recency_score": "last_order", "frequency_score": "orders", "revenue_score": "revenue"}
+    return customers.select("customer_id", "last_order", "orders", money("revenue").alias("revenue"),
+                            *[equal_part(customers, measure, parts).alias(name) for name, measure in scores.items()])
+
+
+def match_returns(star: Star) -> DataFrame:
+    """Every returned line with the customer's latest earlier purchase of the same product, if there is one.
+
+    Lines are compared within a day, and days by their last purchase, so a shared account
+    that buys one product very often is spread over as many tasks as it has days.
+    """
+    key, day = ["customer_id", "product_id"], F.to_date("order_date").alias("day")
+    lines = star.fact.where("quantity_ordered <> 0").select(
+        *key, "order_id", "order_date", "quantity_ordered", "total_sales", day,
+        F.when(F.col("quantity_ordered") > 0, F.struct("order_date", "order_id")).alias("purchase"))
+    seconds = F.hour("order_date") * 3600 + F.minute("order_date") * 60 + F.date_part(F.lit("second"), "order_date")
+    earlier = (Window.partitionBy(*key, "day").orderBy((seconds * 1_000_000).cast("long"))
+               .rangeBetween(Window.unboundedPreceding, -1))
+    returns = lines.withColumn("same_day", F.max("purchase").over(earlier)).where("quantity_ordered < 0").drop("purchase")
+    days = lines.groupBy(*key, "day").agg(F.max("purchase").alias("purchase"))
+    before = Window.partitionBy(*key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(*key, "day", F.max("purchase").over(before).alias("other_day"))
+    found = returns.join(days, [*key, "day"]).withColumn("purchase", F.coalesce("same_day", "other_day"))
+    return found.select("order_id", F.col("order_date").alias("return_date"), *key, "quantity_ordered", "total_sales",
+                        F.col("purchase.order_id").alias("purchase_order_id"), F.col("purchase.order_date").alias("purchase_date"),
+                        F.date_diff("order_date", "purchase.order_date").alias("days_since_purchase"))
+
+
 def cross_sell_rules(star: Star) -> DataFrame:
     """Which products to offer with which others, from all product sets bought often in one order."""
     return baskets.cross_sell_rules(star.fact)

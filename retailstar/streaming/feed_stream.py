@@ -220,6 +220,31 @@ def stream_to_warehouse(feed_stream: DataFrame, star: Star, roots: StreamSinks,
     return writer.start()
 
 
+def withdraw_files(files: DataFrame, roots: StreamSinks) -> None:
+    """Take the listed feed files (``file_name``) back out of everything that a load with a ledger wrote.
+
+    Every batch that holds such a file is written again from its staged rows without them:
+    fact, CSV copy, rejects, quarantine and counts, and its record of loaded files last. A
+    withdrawal that was stopped is repeated in full by running it again. The files can then be
+    loaded anew from another checkpoint. Compaction and reloads take fact rows out of their
+    batches, so a fact that they changed is refused.
+    """
+    spark = files.sparkSession
+    finish_stopped_batches(spark, roots)
+    if roots.fact_table and any("delivery=replaced-" in row[0] for row in spark.sql(f"SHOW PARTITIONS {roots.fact_table}").collect()):
+        raise ValueError(f"{roots.fact_table} was compacted or reloaded, so its rows cannot be traced to feed files")
+    loads = [name for name in list_dir(spark, roots.ledger) if name.startswith("load=")]
+    if not loads:
+        return
+    listed = files.select("file_name").distinct()
+    recorded = spark.read.parquet(roots.ledger)
+    for load, batch in recorded.join(listed, "file_name", "left_semi").select(F.col("load").cast("string"), "batch").distinct().collect():
+        kept = spark.read.parquet(_batch_dir(roots.ledger, load, batch)).join(listed, "file_name", "left_anti")
+        rows = spark.read.parquet(_batch_dir(roots.staging, load, batch)).join(kept.checkpoint(), "file_name", "left_semi").checkpoint()
+        _write_outcomes(rows, roots, load, batch)
+        _record_files(rows, roots.ledger, load, batch)
+
+
 def load_progress(spark: SparkSession, roots: StreamSinks) -> DataFrame:
     """Rows loaded, rejected and malformed, summed over all batches of a streaming load."""
     progress = read_sink(spark, roots.progress)

@@ -68,3 +68,20 @@ def test_cohorts_by_hand(spark):
     got = sorted(tuple(row) for row in reports.customer_cohort_retention(star_of(spark.createDataFrame(rows, FACT))).collect())
     january = dt.date(2019, 1, 1)
     assert got == [(dt.date(19, 3, 1), 0, 1, 1, 1.0, 1.0), (january, 0, 2, 2, 1.0, 24.0), (january, 1, 2, 1, 0.5, 5.0), (january, 12, 2, 1, 0.5, -4.0)]
+
+
+def test_segments_by_hand(spark):
+    """Ten customers; half of them spent the same."""
+    rows = [(i, 5, i, dt.datetime(2019, 1, 1 + i), 1, 10 if i < 5 else 10 * i) for i in range(10)] + [(50, 5, 0, dt.datetime(2018, 1, 1), 1, 0)]
+    got = {row.customer_id: tuple(row)[2:] for row in reports.customer_segments(star_of(spark.createDataFrame(rows, FACT))).collect()}
+    assert {i: row[2] for i, row in got.items()} == {i: 1 + i // 2 for i in range(10)}
+    assert got[0] == (2, 10.0, 1, 5, 1) and got[4][-1] == 1 and got[5] == (1, 50.0, 3, 1, 3) and got[9][-1] == 5
+    assert reports.customer_segments(star_of(spark.createDataFrame([], FACT))).count() == 0
+
+
+def test_returns_by_hand(spark):
+    rows = [(1, 5, 1, dt.datetime(2019, 1, 1, 23, 50), 2, 20), (2, 5, 1, dt.datetime(2019, 1, 1, 23, 50), 1, 10), (2, 5, 1, dt.datetime(2019, 1, 1, 23, 50), 1, 10),
+            (3, 5, 1, dt.datetime(2019, 1, 2, 0, 10), -1, -10), (4, 5, 1, dt.datetime(2019, 1, 2, 0, 10), 1, 10), (5, 5, 1, dt.datetime(2019, 1, 2, 0, 11), -1, -10),
+            (6, 5, 1, dt.datetime(2019, 1, 1, 23, 50), -1, -10), (7, 5, 2, dt.datetime(2019, 3, 1), -1, -10), (8, 5, 2, dt.datetime(2019, 2, 1), 0, 0)]
+    got = {row.order_id: tuple(row)[6:] for row in reports.match_returns(star_of(spark.createDataFrame(rows, FACT))).collect()}
+    assert got == {3: (2, dt.datetime(2019, 1, 1, 23, 50), 1), 5: (4, dt.datetime(2019, 1, 2, 0, 10), 0), 6: (None,) * 3, 7: (None,) * 3}

@@ -47,6 +47,8 @@ JOBS = {
     "revenue_by_gender_quarter": jobs.revenue_by_gender_quarter,
     "supplier_quarterly_share": jobs.supplier_quarterly_share,
     "customer_first_purchase": jobs.customer_first_purchase,
+    "customer_segments": jobs.customer_segments,
+    "match_returns": jobs.match_returns,
     "feed_reconciliation": jobs.feed_reconciliation,
     "repeated_feed_lines": jobs.repeated_feed_lines,
     "late_feed_lines": jobs.late_feed_lines,
