@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from retailstar import schemas
@@ -125,6 +126,39 @@ def test_stop_before_the_record_and_a_new_checkpoint_load_each_file_once(spark,
     assert [tuple(row) for row in fs.feed_reconciliation(spark, roots).collect()] == [("feed_1.csv", 9, 2, 0)]
 
 
+def test_withdrawn_files_leave_every_output_and_can_be_loaded_again(spark, scratch, monkeypatch):
+    star, feed = _star(spark, scratch)
+    customer_file, product_file, _ = golden.frames(spark)
+    warehouse.build_warehouse(spark, customer_file, product_file, "golden_withdraw", f"{scratch}/warehouse", reset=True)
+    roots = fs.sink_roots(f"{scratch}/sinks", ledger=True, fact_table="golden_withdraw.sales_fact")
+    feed = feed.withColumn("file_name", F.concat(F.lit("file-"), F.col("order_id") % 3))
+    feed.coalesce(1).write.parquet(f"{scratch}/landing")
+
+    def load(checkpoint):
+        fs.stream_to_warehouse(fs.read_feed_stream(spark, f"{scratch}/landing"), star, roots, f"{scratch}/{checkpoint}").awaitTermination()
+
+    def expected(rows):
+        return _rows(sinks.with_order_year(enrich.enrich_transactions(enrich.type_transactions(rows), star.products, star.customers)))
+
+    load("first")
+    wrong, record = feed.where("file_name = 'file-2'"), fs._record_files
+
+    def stop(*_):
+        raise RuntimeError("stopped midway")
+
+    monkeypatch.setattr(fs, "_record_files", stop)
+    with pytest.raises(RuntimeError):
+        fs.withdraw_files(wrong, roots)
+    monkeypatch.setattr(fs, "_record_files", record)
+    for _ in range(2):
+        fs.withdraw_files(wrong, roots)
+        assert _rows(fs.read_stream_fact(spark, roots)) == expected(feed.where("file_name <> 'file-2'"))
+    assert {row.file_name for row in fs.feed_reconciliation(spark, roots).collect()} == {"file-0", "file-1"}
+    assert fs.read_sink(spark, roots.rejects).where("file_name = 'file-2'").count() == 0
+    load("second")
+    assert _rows(fs.read_stream_fact(spark, roots)) == expected(feed)
+
+
 def test_lasting_view_follows_loads(spark, scratch):
     star, feed = _star(spark, scratch)
     customer_file, product_file, _ = golden.frames(spark)
