@@ -19,7 +19,7 @@ STOP_WORDS = ("the of and to a in is that it was for der die und von zu das den
 
 
 class Rule(NamedTuple):
-    """A text fails when the measure is below ``least`` or above ``most``."""
+    """A text fails when the measure is below ``least`` or above ``most``; a measure that is null says nothing."""
 
     measure: str
     least: float | None = None
@@ -57,13 +57,14 @@ def measured(docs: DataFrame, keep: list[str], text: str) -> DataFrame:
         F.filter(F.split(whole, f"[{BLANKS}]+"), lambda word: word != "").alias("words"),
         F.length(F.translate(whole, BLANKS, "")).cast("long").alias("word_chars"),
         (F.length(whole) - F.length(F.translate(whole, SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        (F.octet_length(whole) - F.length(whole)).cast("long").alias("extra_bytes"),
         lines.alias("lines"))
 
     windows = F.transform(F.sequence(F.lit(0), F.size("words") - WINDOW),
                           lambda i: F.struct(F.xxhash64(*[F.get("words", i + k) for k in range(WINDOW)]).alias("h"),
                                              i.alias("i")))
     steps = steps.select(
-        *keep, F.size("words").cast("long").alias("n_words"), "word_chars", "n_symbols",
+        *keep, F.size("words").cast("long").alias("n_words"), "word_chars", "n_symbols", "extra_bytes",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.size("lines").cast("long").alias("n_lines"),
         F.size(F.filter("words", lambda word: F.lower(word).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
@@ -81,10 +82,14 @@ def measured(docs: DataFrame, keep: list[str], text: str) -> DataFrame:
 
 
 def ratios() -> dict[str, Column]:
-    """The measures that rules can name, over the counts of ``measured``."""
+    """The measures that rules can name, over the counts of ``measured``.
+
+    The stop words are in Latin letters, so their share is null for a text that is mostly in
+    another script: one whose characters take half a byte or more each beyond the first.
+    """
     words, lines = F.greatest("n_words", F.lit(1)), F.greatest("n_lines", F.lit(1))
     return {"n_words": F.col("n_words"), "mean_word_chars": F.col("word_chars") / words,
-            "symbol_ratio": F.col("n_symbols") / words, "stop_word_ratio": F.col("n_stop_words") / words,
+            "symbol_ratio": F.col("n_symbols") / words, "stop_word_ratio": F.when(2 * F.col("extra_bytes") <= F.col("word_chars"), F.col("n_stop_words") / words),
             "duplicate_line_ratio": F.col("n_dup_lines") / lines, "repeated_word_ratio": F.col("n_repeat_words") / words}
 
 
@@ -93,7 +98,7 @@ def passes(rules: tuple[Rule, ...]) -> Column:
     measures = ratios()
     limits = [measures[rule.measure] >= rule.least for rule in rules if rule.least is not None]
     limits += [measures[rule.measure] <= rule.most for rule in rules if rule.most is not None]
-    return reduce(Column.__and__, limits, F.lit(True))
+    return reduce(Column.__and__, [F.coalesce(limit, F.lit(True)) for limit in limits], F.lit(True))
 
 
 def apply_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, *, keep: list[str], text: str = "text") -> DataFrame:

@@ -297,3 +297,12 @@ def test_bad_texts_are_rejected_with_good_labels_alone(spark, data_root):
     scores = quality_classifier.score_quality(docs, model, keep=["doc_id"]).collect()
     for mark in (0, 1):
         assert np.mean([(row.score >= queries.GOOD_SCORE) == mark for row in scores if quality.get(row.doc_id) == mark]) > 0.9
+
+
+def test_stop_words_are_asked_only_of_texts_in_latin_letters(spark):
+    """Texts made up for the test: 60 different words in Cyrillic letters, in Latin letters without stop words, and of digits."""
+    def words(first):
+        return " ".join("".join(chr(ord(first) + (i * k) % 20) for k in (1, 3, 7, 11)) + chr(ord(first) + 20 + i % 3) for i in range(1, 61))
+
+    docs = spark.createDataFrame([("cyrillic", words("а")), ("latin", words("a")), ("digits", " ".join(map(str, range(1000, 1060))))], "name string, text string")
+    assert {row.name: row.kept for row in quality_rules.apply_rules(docs, keep=["name"]).collect()} == {"cyrillic": True, "latin": False, "digits": False}
