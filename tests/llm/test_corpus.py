@@ -155,6 +155,7 @@ def test_line_removal_with_tabs_and_carriage_returns(spark):
 def test_line_removal_in_a_large_group_of_near_copies(spark, monkeypatch):
     """Lines made up for the test: many share their rare words, and not all are similar to the first."""
     monkeypatch.setattr(line_dedup, "HOT_LINES", 3)
+    monkeypatch.setattr(line_dedup, "SAMPLE", 1)
     base = [f"word{i}" for i in range(20)]
     rows = [(i, " ".join(base[:i % 7] + [f"new{i}"] * (i % 5 > 0) + base[i % 7 + i % 4:])) for i in range(60)]
     frame = spark.createDataFrame(rows, "doc_id long, text string")
