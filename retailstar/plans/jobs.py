@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retailstar import schemas
 from retailstar.operators import dimensions, enrich
-from retailstar.plans import audits, maintenance, reports, warehouse
+from retailstar.plans import audits, maintenance, recommend, reports, warehouse
 from retailstar.plans.star import star_from_catalog, star_from_tables
 from retailstar.session import new_work_dir
 from retailstar.sources import sinks, tables
@@ -174,6 +174,7 @@ customer_segments = _report(reports.customer_segments)
 match_returns = _report(reports.match_returns)
 cross_sell_rules = _report(reports.cross_sell_rules)
 product_demand_forecast = _report(reports.product_demand_forecast)
+customer_recommendations = _report(reports.customer_recommendations)
 
 
 def order_product_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Repairs of a loaded warehouse: merge small files, reload a year, replay rejects, erase customers.
+"""Repairs of a loaded warehouse: merge small files, reload a year, correct products, replay rejects, erase customers.
 
 Every job first writes its new rows beside the stored ones, then a plan that says which
 stored rows they replace, and only then changes the warehouse. A job that was stopped
@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailstar import schemas
-from retailstar.operators import enrich
+from retailstar.operators import dimensions, enrich
 from retailstar.operators.analytics import filter_year
-from retailstar.operators.joins import lookup_join
+from retailstar.operators.joins import fits_broadcast, lookup_join
+from retailstar.plans import warehouse
 from retailstar.plans.star import Star
 from retailstar.session import list_dir
 from retailstar.sources import sinks
@@ -109,6 +110,41 @@ def reload_year(order_feed: DataFrame, star: Star, table: str, location: str, ye
     replace_years(sinks.with_order_year(rows), table, _partitions(spark, table, [year]), location)
 
 
+def correct_products(product_lines: DataFrame, database: str, location: str) -> None:
+    """Put corrected product lines in place of the stored products and restate all past sales of these products.
+
+    The lines are read like a product file: the first line of an id counts, and a null
+    replaces the old value too. Lines of products that the warehouse lacks are ignored.
+    Sales get the new product, supplier and store values, and the absolute new price times
+    their quantity as total. Stores and suppliers are derived again. If a store would get
+    two names, the job fails before anything has changed. A job that was stopped is
+    completed by running it again with the same lines.
+    """
+    spark, fact, work = product_lines.sparkSession, f"{database}.sales_fact", f"{location}/corrections/{uuid.uuid4().hex}"
+    finish_replacements(spark, fact, location)
+    stored = spark.table(f"{database}.products")
+    corrected = dimensions.load_products(product_lines).join(stored.select("product_id"), "product_id", "left_semi")
+    corrected.write.parquet(f"{work}/corrected")
+    corrected = spark.read.schema(corrected.schema).parquet(f"{work}/corrected")
+    products = stored.join(corrected, "product_id", "left_anti").select(*stored.columns).unionByName(corrected)
+    dimensions.derive_stores(products).write.parquet(f"{work}/checked-stores")  # fails on a store with two names
+
+    new = corrected.select("product_id", F.struct(*[F.col("product_price").alias("price") if name == "product_price" else F.col(name)
+                                                    for name in schemas.PRODUCT_COLUMNS if name != "product_id"]).alias("__new"))
+    sales = spark.table(fact)
+    sold = sales.select("product_id", "order_year").distinct()
+    years = [row[0] for row in sold.join(new, "product_id", "left_semi").select("order_year").distinct().collect()]
+    if years:
+        marked = lookup_join(sales.where(F.col("order_year").isin(years)), new, "product_id", "left", fits_broadcast(corrected))
+        found, values = F.col("__new").isNotNull(), {name: F.col(f"__new.{name}") for name in new.schema["__new"].dataType.names}
+        values["total_sales"] = (F.abs("__new.price") * F.col("quantity_ordered")).cast("decimal(21,2)")
+        restated = marked.select(*[F.when(found, values[name]).otherwise(F.col(name)).alias(name) if name in values else F.col(name)
+                                   for name in schemas.STORED_FACT_COLUMNS])
+        replace_years(restated, fact, _partitions(spark, fact, years), location)
+    warehouse.replace_table(spark, products, database, "products", location)
+    warehouse.rederive_stores_and_suppliers(spark, database, location)
+
+
 # ---------------------------------------------------------------- replaying rejects
 
 

@@ -18,7 +18,7 @@ from retailstar.operators.analytics import (
     attach_group_totals, conditional_sum, equal_part, filter_year, money, period_change, previous_period,
     rollup_sum, top_k, top_k_per_group)
 from retailstar.operators.joins import lookup_join
-from retailstar.plans import demand
+from retailstar.plans import demand, recommend
 from retailstar.plans.star import Star
 from retailstar.session import shared_dir
 from retailstar.sources.sinks import publish_view
@@ -447,6 +447,11 @@ def product_demand_forecast(star: Star) -> DataFrame:
     return demand.product_demand_forecast(star.fact)
 
 
+def customer_recommendations(star: Star) -> DataFrame:
+    """Ten products for every customer that they had not bought by the end of June 2020, best first."""
+    return recommend.customer_recommendations(star.fact)
+
+
 def fact_row_count(star: Star) -> DataFrame:
     """The number of sales fact rows, repeated rows counted each time."""
     return star.fact.agg(F.count(F.lit(1)).alias("row_count"))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from retailstar.operators.baskets import cross_sell_rules
-from retailstar.plans import demand, reports
+from retailstar.plans import demand, recommend, reports
 from retailstar.plans.star import Star
 
 FACT = "order_id long, product_id long, customer_id long, order_date timestamp_ntz, quantity_ordered int, total_sales int"
@@ -62,6 +62,52 @@ def test_forecast_beats_the_plain_guess(spark, data_root):
     assert errors[0] <= errors[1] * 1.1
 
 
+def test_recommendations_match_brute_force(spark):
+    """Made-up orders in which products 1 and 30 go together; one customer has bought nearly everything."""
+    rng = random.Random(3)
+    orders = [(i, rng.randrange(1, 40), set(rng.choices(range(30), range(30, 0, -1), k=rng.randrange(1, 5)))) for i in range(500)]
+    orders += [(500 + i, 100 + i, {1, 30}) for i in range(40)] + [(600, 0, set(range(28))), (601, 200, {1})]
+    early, late = dt.datetime(2020, 6, 30, 23, 59), dt.datetime(2020, 7, 1)
+    rows = [(order, product, customer, early, 1, 1) for order, customer, products in orders for product in products]
+    got = {}
+    for extra in ([], [(900, 77, 1, late, 1, 1), (901, 2, 300, late, 1, 1)]):
+        found = recommend.customer_recommendations(spark.createDataFrame(rows + extra, FACT)).collect()
+        assert not got or got == {(row.customer_id, row["rank"]): row.product_id for row in found}
+        got = {(row.customer_id, row["rank"]): row.product_id for row in found}
+
+    count = {p: sum(p in items for _, _, items in orders) for p in range(31)}
+    boost = {}
+    for a, b in combinations(range(31), 2):
+        both, chance = sum({a, b} <= items for _, _, items in orders), count[a] * count[b] / len(orders)
+        if both >= recommend.MIN_ORDERS and both - chance > recommend.DEVIATIONS * chance ** 0.5:
+            boost[a, b] = boost[b, a] = (both - chance) / (chance + recommend.SHRINK)
+    assert (1, 30) in boost
+    expected = {}
+    for customer in {customer for _, customer, _ in orders}:
+        bought = set().union(*(items for _, buyer, items in orders if buyer == customer))
+        score = {p: count[p] * (1 + max(boost.get((q, p), 0) for q in bought)) for p in count if p not in bought}
+        best = sorted(score, key=lambda p: (-score[p], -count[p], p))[:10]
+        expected |= {(customer, rank): product for rank, product in enumerate(best, 1)}
+    assert got == expected
+    assert recommend.customer_recommendations(spark.createDataFrame([], FACT)).count() == 0
+
+
+def test_recommendations_hit_like_the_plain_guess(spark, data_root):
+    from retailstar.plans.jobs import enrich_transactions
+    fact = enrich_transactions(spark, f"{data_root}/sf0.01").select("customer_id", "product_id", "order_id", "order_date").checkpoint()
+    old, later = (fact.where(f"order_date {side} '2020-07-01'") for side in ("<", ">="))
+    bought, popular = {}, {}
+    for row in old.collect():
+        bought.setdefault(row.customer_id, set()).add(row.product_id)
+        popular.setdefault(row.product_id, set()).add(row.order_id)
+    order = sorted(popular, key=lambda p: (-len(popular[p]), p))
+    guess = {(customer, p) for customer, own in bought.items() for p in [p for p in order if p not in own][:10]}
+    sold = {tuple(row) for row in later.select("customer_id", "product_id").distinct().collect()}
+    got = {(row.customer_id, row.product_id) for row in recommend.customer_recommendations(fact).collect()}
+    print(len(got & sold), len(guess & sold))
+    assert len(got) == len(guess) and len(got & sold) >= 0.9 * len(guess & sold) - 10
+
+
 def test_cohorts_by_hand(spark):
     rows = [(1, 5, 1, dt.datetime(2019, 1, 31), 1, 10), (1, 5, 1, dt.datetime(2019, 1, 31), 1, 10), (2, 5, 1, dt.datetime(2019, 2, 1), 1, 5),
             (3, 5, 2, dt.datetime(2019, 1, 2), 1, 4), (4, 5, 2, dt.datetime(2020, 1, 1), -1, -4), (5, 5, 3, dt.datetime(19, 3, 1), 1, 1)]

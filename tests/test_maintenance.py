@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import subprocess
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -67,6 +68,30 @@ def test_reload_replaces_one_year(spark, scratch, loaded):
         assert rows(spark, outputs) == Counter({row: n * (1 if row[-1] == 2019 else 2) for row, n in once.items()})
 
 
+def test_corrected_products_change_their_past_sales(spark, scratch, loaded, monkeypatch):
+    database, outputs, _ = loaded
+    before = rows(spark, outputs)
+    lines = [(7, "Cup", "-6.50$", None, None, 2, "Store B", 9), (7, "Late", "1$", 1, "x", 1, "x", 10), (99, "New", "1$", 1, "x", 5, "x", 11)]
+    clash = spark.createDataFrame([(7, "Cup", "6$", 2, "x", 1, "Store B", 9)], golden.PRODUCT_DDL)
+    with pytest.raises(Exception, match="two or more names"):
+        maintenance.correct_products(clash, database, scratch)
+    assert rows(spark, outputs) == before
+
+    corrected = spark.createDataFrame(lines, golden.PRODUCT_DDL)
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+        patched.setattr(warehouse, "replace_table", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped midway")))
+        maintenance.correct_products(corrected, database, scratch)
+    for _ in range(2):
+        maintenance.correct_products(corrected, database, scratch)
+        expected = Counter()
+        for row, n in before.items():
+            new = (*row[:4], "Cup", Decimal("-6.50"), None, None, 2, "Store B", *row[10:13], Decimal("6.50") * row[12], row[14])
+            expected[new if row[3] == 7 else row] += n
+        assert rows(spark, outputs) == expected
+        assert {row.product_id: row.product_name for row in spark.table(f"{database}.products").collect()} == {5: "Desk", 7: "Cup", 10: "Lamp"}
+        assert {row.supplier_id for row in spark.table(f"{database}.suppliers").collect()} == {1, None}
+
+
 def test_replay_loads_each_row_once(spark, scratch, loaded):
     database, outputs, feed = loaded
     rejects, before = f"{database}.rejects", sum(rows(spark, outputs).values())
