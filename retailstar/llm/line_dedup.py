@@ -17,9 +17,11 @@ from retailstar.session import new_work_dir
 #: frequency of their slot, so the table of frequencies has the same size for any corpus.
 SLOTS = 1 << 16
 
-#: One row in so many is read for the frequencies of words, and one line in so many to find
-#: words that very many lines share. Neither changes the result: any fixed order of the words
-#: gives the same one, and lines that are not compared early are compared later.
+#: Bits of a word's code below its step of frequency.
+STEP_BITS = 54
+
+#: One line in so many is read to find words that very many lines share. Lines that are not
+#: compared early are compared later.
 SAMPLE = 16
 
 #: Words at the end of a prefix by which large groups of near copies are found. Words that
@@ -69,9 +71,9 @@ def _lines(rows: DataFrame) -> DataFrame:
 
 def _rarity(rows: DataFrame) -> Column:
     """A constant array that has, for each slot, a step number that grows with its words' frequency, in the top bits."""
-    words = rows.where(F.pmod(F.xxhash64("row"), F.lit(SAMPLE)) == 0).select(F.explode(F.split(F.replace(_spaced("text"), F.lit("\n"), F.lit(" ")), " ")).alias("word"))
+    words = rows.select(F.explode(F.split(F.replace(_spaced("text"), F.lit("\n"), F.lit(" ")), " ")).alias("word"))
     counts = words.groupBy(F.xxhash64("word").bitwiseAND(SLOTS - 1).alias("slot")).count()
-    steps = dict(counts.select("slot", F.shiftleft(F.floor(4 * F.log2("count")), 54)).collect())
+    steps = dict(counts.select("slot", F.shiftleft(F.floor(4 * F.log2("count")), STEP_BITS)).collect())
     return F.split(F.lit(",".join(str(steps.get(slot, 0)) for slot in range(SLOTS))), ",").cast("array<bigint>")
 
 

@@ -163,6 +163,16 @@ def test_line_removal_in_a_large_group_of_near_copies(spark, monkeypatch):
     assert got == without_repeats(rows)
 
 
+def test_line_removal_counts_the_words_of_all_rows(spark):
+    """Lines made up for the test: every row adds a word of its own to the frequencies."""
+    shared = " ".join(f"shared{i}" for i in range(10))
+    docs = spark.createDataFrame([(i, f"{shared}\n" + f"own{i} " * 16) for i in range(12)], "doc_id long, text string")
+    rows = line_dedup._numbered(docs, "doc_id", "text", ["doc_id"])
+    steps = rows.select(line_dedup._rarity(rows).alias("steps")).first().steps
+    slots = {row.slot for row in spark.range(12).selectExpr(f"xxhash64(concat('own', id)) & {line_dedup.SLOTS - 1} as slot").collect()}
+    assert all(steps[slot] >> line_dedup.STEP_BITS >= 16 for slot in slots)
+
+
 def shares(sizes, weights):
     """Targets by handing out the excess of full sources again and again."""
     total, full = sum(sizes), set()
