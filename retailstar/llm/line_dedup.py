@@ -5,6 +5,7 @@ An exact set-similarity join over the words of lines, with built-in functions on
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,10 +21,6 @@ SLOTS = 1 << 16
 #: Bits of a word's code below its step of frequency.
 STEP_BITS = 54
 
-#: One line in so many is read to find words that very many lines share. Lines that are not
-#: compared early are compared later.
-SAMPLE = 16
-
 #: Words at the end of a prefix by which large groups of near copies are found. Words that
 #: only one copy has are rare and come first, so the copies share the last ones.
 GROUP_WORDS = 6
@@ -152,8 +149,9 @@ def _near_first(lines: DataFrame, similarity: float) -> DataFrame:
     """
     last = F.slice("prefix", F.greatest(F.size("prefix") - GROUP_WORDS + 1, F.lit(1)), GROUP_WORDS)
     postings = lines.select("number", "place", "size", "bits", "more", _band(similarity).alias("band"), F.explode(last).alias("word"))
-    sample = postings.where(F.pmod(F.xxhash64("number"), F.lit(SAMPLE)) == 0)
-    hot = _stage(sample.groupBy("word", "band").count().where(SAMPLE * F.col("count") > HOT_LINES).select("word", "band"), "hot-words")
+    # A word that so many lines hold is at least that frequent, which its code tells before anything is counted.
+    frequent = postings.where(F.shiftrightunsigned("word", STEP_BITS) >= int(4 * math.log2(HOT_LINES + 1) - 1e-9))
+    hot = _stage(frequent.groupBy("word", "band").count().where(F.col("count") > HOT_LINES).select("word", "band"), "hot-words")
     shared = postings.join(_broadcast_if_few(hot), ["word", "band"], "left_semi")
     firsts = shared.groupBy("word", "band").agg(F.min(F.struct("place", "number", "size", "bits", "more")).alias("first")).select("word", "band", "first.*")
     return (shared.alias("l").join(firsts.alias("f"), ["word", "band"])

@@ -155,7 +155,6 @@ def test_line_removal_with_tabs_and_carriage_returns(spark):
 def test_line_removal_in_a_large_group_of_near_copies(spark, monkeypatch):
     """Lines made up for the test: many share their rare words, and not all are similar to the first."""
     monkeypatch.setattr(line_dedup, "HOT_LINES", 3)
-    monkeypatch.setattr(line_dedup, "SAMPLE", 1)
     base = [f"word{i}" for i in range(20)]
     rows = [(i, " ".join(base[:i % 7] + [f"new{i}"] * (i % 5 > 0) + base[i % 7 + i % 4:])) for i in range(60)]
     frame = spark.createDataFrame(rows, "doc_id long, text string")
@@ -163,8 +162,8 @@ def test_line_removal_in_a_large_group_of_near_copies(spark, monkeypatch):
     assert got == without_repeats(rows)
 
 
-def test_line_removal_counts_the_words_of_all_rows(spark):
-    """Lines made up for the test: every row adds a word of its own to the frequencies."""
+def test_line_removal_counts_the_words_of_all_rows(spark, monkeypatch):
+    """Lines made up for the test: every row adds a word of its own to the frequencies, and twelve lines share ten words."""
     shared = " ".join(f"shared{i}" for i in range(10))
     docs = spark.createDataFrame([(i, f"{shared}\n" + f"own{i} " * 16) for i in range(12)], "doc_id long, text string")
     rows = line_dedup._numbered(docs, "doc_id", "text", ["doc_id"])
@@ -172,6 +171,13 @@ def test_line_removal_counts_the_words_of_all_rows(spark):
     slots = {row.slot for row in spark.range(12).selectExpr(f"xxhash64(concat('own', id)) & {line_dedup.SLOTS - 1} as slot").collect()}
     assert all(steps[slot] >> line_dedup.STEP_BITS >= 16 for slot in slots)
 
+    monkeypatch.setattr(line_dedup, "HOT_LINES", 11)
+    near = spark.createDataFrame([(i, f"{shared} new{i}") for i in range(12)], "doc_id long, text string")
+    rows = line_dedup._numbered(near, "doc_id", "text", ["doc_id"])
+    lines = line_dedup._stage(line_dedup.distinct_lines(rows, 0.8).selectExpr("*", "place.doc as number"), "lines")
+    pairs = {tuple(row) for row in line_dedup._near_first(lines, 0.8).collect()}
+    assert pairs == {(0, i) for i in range(1, 12)}
+
 
 def shares(sizes, weights):
     """Targets by handing out the excess of full sources again and again."""
