@@ -147,9 +147,11 @@ def align_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Shard and place of every document in a uniform shuffle into shards whose row counts differ by at most one."""
+    """Shard and place of every document in a uniform shuffle into shards whose row counts differ by at most one.
+
+    Whole documents are shuffled; sizes and checksums are those of the texts as they arrive in their shards.
+    """
     text = F.coalesce("text", F.lit("")).cast("binary")
-    docs = _read(spark, folder, "documents").select(
-        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    return sharding.shard_rows(docs, SHARDS).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    return sharding.shard_rows(_read(spark, folder, "documents"), SHARDS).select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from math import comb
 
 import numpy as np
 import pytest
 
-from retailstar.llm import sharding
+from retailstar.llm import queries, sharding
 
 
 @pytest.mark.parametrize("good, bad, drawn", [(5, 7, 4), (3, 2, 5), (0, 4, 2), (4, 0, 2), (9, 9, 0), (30, 300, 50)])
@@ -60,3 +61,14 @@ def test_odd_documents(spark, odd_docs):
     assert sharding.shard_rows(odd_docs.limit(0), 5).columns == [*odd_docs.columns, "shard", "slot"]
     assert sharding.shard_rows(odd_docs.limit(0), 5).count() == 0
     assert {row.shard for row in sharding.shard_rows(odd_docs.limit(3), 5).collect()} == {0, 1, 2}
+
+
+def test_whole_documents_are_shuffled(spark, scratch, monkeypatch):
+    """Documents made up for the test; the figures of each are those of the text that arrives in its shard."""
+    docs = spark.createDataFrame([(i, "é" * i if i else None, "en") for i in range(50)], "doc_id long, text string, lang string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    dealt, shard_rows = [], sharding.shard_rows
+    monkeypatch.setattr(sharding, "shard_rows", lambda rows, *rest: dealt.append(rows.columns) or shard_rows(rows, *rest))
+    got = {row.doc_id: (row["size"], row.text_crc32) for row in queries.shard_documents(spark, scratch).collect()}
+    assert dealt == [docs.columns]
+    assert got == {i: (2 * i + 8, zlib.crc32(("é" * i).encode())) for i in range(50)}
