@@ -88,9 +88,15 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Bytes and tokens of every document, and whether it exceeds one training window."""
-    counted = token_counts.count_tokens(_read(spark, folder, "documents"), tokenizer_file(PIECE_MODEL), keep=["doc_id"])
-    return counted.withColumn("over_limit", F.col("n_tokens") > WINDOW_TOKENS)
+    """Bytes and tokens of every document, whether it exceeds one training window, and how many of its characters fit into one.
+
+    All come from the token counts of every prefix of the text.
+    """
+    counted = token_counts.count_tokens(_read(spark, folder, "documents"), tokenizer_file(PIECE_MODEL), keep=["doc_id"], prefixes=True)
+    over = F.col("n_tokens") > WINDOW_TOKENS
+    fitting = F.array_max(F.transform("char_tokens", lambda tokens, i: F.when(tokens <= WINDOW_TOKENS, i + 1)))
+    return counted.select("doc_id", "n_bytes", "n_tokens", over.alias("over_limit"),
+                          F.when(over, F.coalesce(fitting, F.lit(0))).otherwise(F.size("char_tokens")).cast("long").alias("window_chars"))
 
 
 def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import re
+from array import array
 from bisect import bisect_right
 from functools import cached_property
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,12 @@ UNIT = re.compile(" +[^ ]*")
 #: Units whose counts a task remembers before it starts afresh.
 REMEMBERED = 1 << 19
 
+#: Characters of the longest unit whose prefixes are tokenised together with those of others.
+SHORT = 48
+
+#: Texts whose new units are learned at once, and units whose prefixes are.
+TEXTS, UNITS = 256, 10_000
+
 
 class PrefixCounter:
     """Exact token counts of all prefixes of a text.
@@ -42,6 +49,11 @@ class PrefixCounter:
         self.blank = self.model.piece_to_id("▁")
         self.counts: dict[str, int] = {}
         self.met: dict[tuple[str, str], bool] = {}
+        self._forget_prefixes()
+
+    def _forget_prefixes(self) -> None:
+        self.known: dict[str, int] = {}
+        self.inner, self.bounds = array("i"), array("q", [0])
 
     @cached_property
     def scores(self) -> dict[str, float]:
@@ -121,13 +133,48 @@ class PrefixCounter:
             counts.append(counts[start] + (1 if piece in self.scores else len(piece.encode())))
         return counts[1:]
 
+    def _learn_prefixes(self, units: set[str]) -> None:
+        """Remember the token counts of all prefixes of new units; short units tokenise a prefix that they share once."""
+        short = sorted(unit for unit in units if len(unit) <= SHORT and unit.count(" ") == 1)
+        for start in range(0, len(short), UNITS):
+            part = short[start:start + UNITS]
+            prefixes = list(dict.fromkeys(chain.from_iterable(map(accumulate, part))))[1:]  # the first is a blank
+            counts = {" ": 1}
+            for first in range(0, len(prefixes), 1000):
+                counts.update(self._count_simple(prefixes[first:first + 1000]))
+            self.known.update(zip(part, range(len(self.known), len(self.known) + len(part))))
+            self.bounds.extend(accumulate(map(len, part[1:]), initial=self.bounds[-1] + len(part[0])))
+            self.inner.extend(map(counts.__getitem__, chain.from_iterable(map(accumulate, part))))
+        for unit in units.difference(short):
+            self.known[unit] = len(self.known)
+            self.inner.extend(self.inner_counts(unit))
+            self.bounds.append(len(self.inner))
+
+    def prefix_tables(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each text the characters at which units end, and the tokens of ``text[:n]`` for every n from 1 to its length."""
+        split = [self.units(text) for text in texts]
+        met = set().union(*split)
+        if missing := met - self.known.keys():
+            if len(self.known) + len(missing) > REMEMBERED:
+                self._forget_prefixes()
+                missing = met
+            self._learn_prefixes(missing)
+        if not met:
+            return [(np.empty(0, np.int32), np.empty(0, np.int32)) for _ in texts]
+        inner, bounds = np.frombuffer(self.inner, np.int32), np.frombuffer(self.bounds, np.int64)
+        tables = []
+        for units in split:
+            codes = np.fromiter(map(self.known.__getitem__, units), np.int64, len(units))
+            starts, ends = bounds[codes], bounds[codes + 1]
+            upto, tokens = np.cumsum(ends - starts), inner[ends - 1]
+            places = np.repeat(ends - upto, ends - starts) + np.arange(upto[-1] if len(upto) else 0)
+            table = inner[places] + np.repeat(np.cumsum(tokens) - tokens, ends - starts)
+            tables.append(((upto - 1).astype(np.int32), table[1:].astype(np.int32)))  # the first blank is not in the text
+        return tables
+
     def prefix_table(self, text: str) -> list[int]:
         """Tokens of ``text[:n]`` for every n from 0 to its length."""
-        table, before = [0], 0
-        for number, unit in enumerate(self.units(text)):
-            table += [before + count for count in self.inner_counts(unit)[number == 0:]]
-            before = table[-1]
-        return table
+        return [0, *self.prefix_tables([text])[0][1].tolist()]
 
     def fitting(self, text: str, budget: int) -> int:
         """Characters of the longest prefix with at most ``budget`` tokens."""
@@ -166,10 +213,12 @@ def count_tokens(docs: DataFrame, model_file: str, *, keep: list[str], text: str
 
         def count(texts):
             whole = [(t or b"").decode("utf-8", "replace") for t in texts]
-            rows = [counter.prefix_ends(t) for t in whole]
-            columns = [[len(t or b"") for t in texts], [tokens[-1] if tokens else 0 for _, tokens in rows]]
-            return columns + ([[ends for ends, _ in rows], [tokens for _, tokens in rows],
-                               [np.array(counter.prefix_table(t)[1:], np.int32) for t in whole]] if prefixes else [])
+            sizes = [len(t or b"") for t in texts]
+            if not prefixes:
+                return [sizes, [sum(counter.unit_counts(counter.units(t))) for t in whole]]
+            tables = [table for start in range(0, len(whole), TEXTS) for table in counter.prefix_tables(whole[start:start + TEXTS])]
+            return [sizes, [int(table[-1]) if len(table) else 0 for _, table in tables], [ends for ends, _ in tables],
+                    [table[ends - 1] for ends, table in tables], [table for _, table in tables]]
 
         return count
 

@@ -102,6 +102,18 @@ def test_cut_and_counts_of_a_text_without_blanks(spark):
     assert counts == [[len(library.encode(text[:n])) for n in range(1, len(text) + 1)], []]
 
 
+def test_window_is_cut_by_the_counts_of_all_prefixes(spark, scratch, monkeypatch):
+    """Texts made up for the test: one fits into the window, one ends it inside a long word."""
+    monkeypatch.setattr(queries, "WINDOW_TOKENS", 12)
+    library = sentencepiece.SentencePieceProcessor(model_file=PIECES)
+    texts = ["a few words", "one two  three " + "internationalization" * 4 + " and more", "", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    got = {row.doc_id: (row.n_tokens, row.over_limit, row.window_chars) for row in queries.count_tokens(spark, scratch).collect()}
+    for doc, text in enumerate(text or "" for text in texts):
+        counts = [len(library.encode(text[:n])) for n in range(len(text) + 1)]
+        assert got[doc] == (counts[-1], counts[-1] > 12, max(n for n, count in enumerate(counts) if count <= 12))
+
+
 def rule_counts(text):
     words = WORD.findall(text or "")
     windows = [tuple(words[i:i + 3]) for i in range(len(words) - 2)]
