@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailstar.operators.joins import lookup_join
@@ -31,6 +31,11 @@ def _ranked(products: DataFrame) -> DataFrame:
     return ordered.join(offsets, "part").select("product_id", "orders", (F.col("at") + F.col("start")).alias("popularity"))
 
 
+def _score() -> Column:
+    """The orders of a product, raised by its link to one that the customer bought."""
+    return F.col("orders") * (1 + F.col("boost"))
+
+
 def linked_products(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Products that share clearly more orders than chance would give: ``product_id``, ``other_id`` and ``boost``.
 
@@ -49,6 +54,18 @@ def linked_products(lines: DataFrame, products: DataFrame) -> DataFrame:
         F.struct(F.col("product2_id").alias("product_id"), F.col("product1_id").alias("other_id"), "boost"))))
 
 
+def linked_offers(bought: DataFrame, links: DataFrame, products: DataFrame, least: DataFrame) -> DataFrame:
+    """Products linked to what each customer bought: ``customer_id``, ``product_id`` and ``boost``.
+
+    Only those with a score of at least the customer's ``least`` are returned, so a customer
+    gets few rows however many links the products have.
+    """
+    orders = products.select(F.col("product_id").alias("other_id"), "orders")
+    scored = lookup_join(links, orders, "other_id").select("product_id", "other_id", "boost", _score().alias("score"))
+    found = lookup_join(lookup_join(bought, least, "customer_id"), scored.checkpoint(), "product_id")
+    return found.where(F.col("score") >= F.col("least")).select("customer_id", F.col("other_id").alias("product_id"), "boost")
+
+
 def customer_recommendations(fact: DataFrame, cut: dt.date = dt.date(2020, 7, 1), k: int = 10) -> DataFrame:
     """The ``k`` best products for every customer that the customer has not bought yet, with rank 1 for the best.
 
@@ -58,8 +75,9 @@ def customer_recommendations(fact: DataFrame, cut: dt.date = dt.date(2020, 7, 1)
     than ``k`` products are left gets all of them.
 
     A customer with n products is offered the k + n most popular ones, of which at least k
-    are new, and the linked ones. So the work grows with the purchases, not with customers
-    times products, and no product that belongs to the best is left out.
+    are new, and the linked ones that score at least as high as the last of these. So the
+    work grows with the purchases, not with customers times products or purchases times
+    links, and no product that belongs to the best is left out.
     """
     shared_dir(fact.sparkSession)
     lines = fact.where(F.col("order_date") < F.lit(cut)).select("customer_id", "order_id", "product_id").distinct().checkpoint()
@@ -67,13 +85,14 @@ def customer_recommendations(fact: DataFrame, cut: dt.date = dt.date(2020, 7, 1)
     bought = lines.select("customer_id", "product_id").distinct()
 
     depth = F.least(F.count("*") + k, F.lit(products.count()))
-    popular = bought.groupBy("customer_id").agg(depth.alias("depth")).select(
-        "customer_id", F.explode(F.sequence(F.lit(1).cast("long"), "depth")).alias("popularity"))
+    depths = bought.groupBy("customer_id").agg(depth.alias("depth")).checkpoint()
+    popular = depths.select("customer_id", F.explode(F.sequence(F.lit(1).cast("long"), "depth")).alias("popularity"))
     popular = lookup_join(popular, products.select("popularity", "product_id"), "popularity").select("customer_id", "product_id", F.lit(0.0).alias("boost"))
-    linked = lookup_join(bought, linked_products(lines, products), "product_id").select("customer_id", F.col("other_id").alias("product_id"), "boost")
+    least = lookup_join(depths, products.select(F.col("popularity").alias("depth"), F.col("orders").alias("least")), "depth")
+    linked = linked_offers(bought, linked_products(lines, products), products, least.select("customer_id", "least"))
 
     offers = popular.unionByName(linked).groupBy("customer_id", "product_id").agg(F.max("boost").alias("boost"))
     new = offers.join(bought, ["customer_id", "product_id"], "left_anti")
-    scored = lookup_join(new, products, "product_id").withColumn("score", F.col("orders") * (1 + F.col("boost")))
+    scored = lookup_join(new, products, "product_id").withColumn("score", _score())
     best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "popularity")
     return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("customer_id", "rank", "product_id")

@@ -92,6 +92,16 @@ def test_recommendations_match_brute_force(spark):
     assert recommend.customer_recommendations(spark.createDataFrame([], FACT)).count() == 0
 
 
+def test_linked_offers_leave_out_what_cannot_be_among_the_best(spark):
+    """Product 0 has links to 100 others, of which three score as high as the customer needs."""
+    products = spark.createDataFrame([(p, p) for p in range(101)], "product_id long, orders long")
+    links = spark.createDataFrame([(0, p, 1.0) for p in range(1, 101)], "product_id long, other_id long, boost double")
+    bought = spark.createDataFrame([(7, 0), (8, 50)], "customer_id long, product_id long")
+    least = spark.createDataFrame([(7, 196), (8, 1)], "customer_id long, least long")
+    got = recommend.linked_offers(bought, links, products, least).collect()
+    assert sorted(map(tuple, got)) == [(7, 98, 1.0), (7, 99, 1.0), (7, 100, 1.0)]
+
+
 def test_recommendations_hit_like_the_plain_guess(spark, data_root):
     from retailstar.plans.jobs import enrich_transactions
     fact = enrich_transactions(spark, f"{data_root}/sf0.01").select("customer_id", "product_id", "order_id", "order_date").checkpoint()
