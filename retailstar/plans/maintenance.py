@@ -68,7 +68,8 @@ def replace_years(rows: DataFrame, table: str, replaced: list[tuple[str, int]],
     """
     spark, delivery = rows.sparkSession, f"replaced-{uuid.uuid4().hex}"
     folder = f"{location}/replaced/{delivery}"
-    rows.write.partitionBy("order_year").parquet(f"{folder}/rows")
+    with sinks.side_by_side(spark):
+        rows.write.partitionBy("order_year").parquet(f"{folder}/rows")
     years = [int(name.split("=", 1)[1]) for name in list_dir(spark, f"{folder}/rows") if name.startswith("order_year=")]
     plan = [(delivery, year, True) for year in years] + [(*partition, False) for partition in replaced]
     spark.createDataFrame(plan, f"{PARTITION_DDL}, added boolean").coalesce(1).write.parquet(f"{folder}/plan")

@@ -4,8 +4,13 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from retailstar import schemas
+from retailstar.operators import enrich
 from retailstar.operators.joins import lookup_join, measured_bytes
 from retailstar.plans import jobs
+from retailstar.sources import sinks
 
 PLANNED = ["enrich_transactions", "top_product_revenue", "store_quarterly_growth",
            "supplier_contribution", "monthly_revenue_volatility", "product_affinity",
@@ -48,3 +53,37 @@ def test_shared_subtree_runs_once(spark, data_root, name):
     df = getattr(jobs, name)(spark, f"{data_root}/sf0.001")
     df.collect()
     assert "ReusedExchange" in _plan(df)
+
+
+def test_feed_is_shuffled_for_large_customer_tables_without_product_names(spark, data_root):
+    products, customers = (jobs.dimensions.load_products(jobs.tables.product_file(spark, f"{data_root}/sf0.001")),
+                           jobs.dimensions.load_customers(jobs.tables.customer_file(spark, f"{data_root}/sf0.001")))
+    typed = enrich.type_transactions(jobs.tables.order_feed(spark, f"{data_root}/sf0.001"), keep_text=True)
+    for feed in (enrich.classify_feed(typed, products, customers, True, False),
+                 enrich.enrich_transactions(typed, products, customers, True, False)):
+        joins = [line for line in feed._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+        assert "product_id" in joins[0] and "customer_id" in joins[1]
+
+
+def test_only_malformed_rows_keep_their_order_time_text(spark, data_root):
+    star = jobs.star_from_tables(spark, f"{data_root}/sf0.001")
+    typed = enrich.type_transactions(jobs.tables.order_feed(spark, f"{data_root}/sf0.001"), keep_text=True)
+    kept = enrich.classify_feed(typed, star.products, star.customers, True, True).where("order_date_text IS NOT NULL")
+    assert [row[0] for row in kept.select("outcome").distinct().collect()] == [enrich.MALFORMED]
+
+
+def test_partitions_are_written_without_sorting(spark, scratch):
+    """Rows of two years take turns; more years than are written side by side arrive whole, too."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    with sinks.side_by_side(spark):
+        assert int(spark.conf.get(name)) == sinks.OPEN_PARTITIONS
+    assert spark.conf.get(name) == before
+    values = {field: F.lit(None) for field in schemas.FACT_COLUMNS} | {
+        "order_id": F.col("id"), "order_date": F.make_date(1990 + F.col("id") % 40, F.lit(1), F.lit(1))}
+    empty = spark.createDataFrame([], schemas.FACT_DDL).schema
+    fact = spark.range(0, 200, 1, 1).select(*[values[field.name].cast(field.dataType).alias(field.name) for field in empty])
+    sinks.append_fact_files(fact, f"{scratch}/fact")
+    stored = spark.read.parquet(f"{scratch}/fact")
+    assert stored.groupBy("order_year").count().where("count = 5").count() == 40
+    assert stored.where("order_year = year(order_date)").count() == 200
