@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from retailstar import schemas
-from retailstar.operators import enrich
+from retailstar.operators import enrich, pairs
 from retailstar.operators.joins import lookup_join, measured_bytes
 from retailstar.plans import jobs
 from retailstar.sources import sinks
@@ -87,3 +87,11 @@ def test_partitions_are_written_without_sorting(spark, scratch):
     stored = spark.read.parquet(f"{scratch}/fact")
     assert stored.groupBy("order_year").count().where("count = 5").count() == 40
     assert stored.where("order_year = year(order_date)").count() == 200
+
+
+def test_products_of_an_order_are_paired_without_a_join(spark):
+    """Rows without an order or product make no pair."""
+    lines = spark.createDataFrame([(1, 3), (1, 2), (1, 2), (1, 5), (None, 2), (None, 3), (2, 2), (2, None)], "order_id long, product_id long")
+    found = pairs.order_product_pairs(lines)
+    assert "Join" not in _plan(found) and "Join" not in _plan(pairs.cross_order_pairs(lines))
+    assert sorted(map(tuple, found.collect())) == [(1, 2, 3, 2), (1, 2, 5, 2), (1, 3, 5, 1)]
