@@ -335,16 +335,18 @@ def customer_cohort_retention(star: Star) -> DataFrame:
     """How many customers of each first-purchase month buy in each later month, and what they spend.
 
     Rows are summed by customer and month first, each within its task, so an account that
-    is on a large share of all orders is one row a month from then on.
+    is on a large share of all orders is one row a month from then on. Every customer of a
+    cohort has a row in its first month, which gives the size of the cohort.
     """
     month = F.trunc("order_date", "month")
     buys = star.fact.groupBy("customer_id", month.alias("month")).agg(F.sum("total_sales").alias("spent"))
-    firsts = buys.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    buys = buys.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))  # a row for each month
     since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
-    grouped = lookup_join(buys, firsts, "customer_id").groupBy("cohort_month", since.cast("int").alias("months_since")).agg(
-        F.count(F.lit(1)).alias("customers"), F.sum("spent").alias("revenue"))
-    sizes = firsts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))  # one row for each month
-    return grouped.join(F.broadcast(sizes), "cohort_month").select(
+    known = F.col("customer_id").isNotNull()
+    grouped = buys.groupBy("cohort_month", since.cast("int").alias("months_since")).agg(
+        F.count(F.lit(1)).alias("buyers"), F.count_if(known).alias("customers"), F.sum(F.when(known, F.col("spent"))).alias("revenue"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("buyers"))).over(Window.partitionBy("cohort_month"))
+    return grouped.withColumn("cohort_size", size).where("customers > 0").select(
         "cohort_month", "months_since", "cohort_size", "customers",
         (F.col("customers") / F.col("cohort_size")).alias("retention"), F.col("revenue").cast("double").alias("revenue"))
 

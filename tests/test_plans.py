@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from retailstar import schemas
 from retailstar.operators import enrich, pairs
 from retailstar.operators.joins import lookup_join, measured_bytes
-from retailstar.plans import jobs
+from retailstar.plans import jobs, reports
+from retailstar.plans.star import Star
 from retailstar.sources import sinks
 
 PLANNED = ["enrich_transactions", "top_product_revenue", "store_quarterly_growth",
@@ -95,3 +96,8 @@ def test_products_of_an_order_are_paired_without_a_join(spark):
     found = pairs.order_product_pairs(lines)
     assert "Join" not in _plan(found) and "Join" not in _plan(pairs.cross_order_pairs(lines))
     assert sorted(map(tuple, found.collect())) == [(1, 2, 3, 2), (1, 2, 5, 2), (1, 3, 5, 1)]
+
+
+def test_cohorts_are_found_without_a_join(spark):
+    fact = spark.createDataFrame([], schemas.FACT_DDL)
+    assert "Join" not in _plan(reports.customer_cohort_retention(Star(None, None, None, None, fact)))
