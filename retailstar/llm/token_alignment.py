@@ -29,8 +29,8 @@ LINK = StructType().add("a", IntegerType(), False).add("b", IntegerType(), False
 #: A blank or line end with what follows up to the next one that follows a visible character: there both tokenizers cut.
 UNIT = re.compile(r"[ \n]\s*\S*(?:[^\S \n]\s*\S*)*")
 
-#: Units whose alignment a task remembers before it starts afresh.
-REMEMBERED = 1 << 19
+#: Units whose alignment a task remembers before it starts afresh, and units that are tokenised at once.
+REMEMBERED, AT_ONCE = 1 << 19, 1 << 12
 
 #: Most links whose counts are broadcast; the others are each in few texts and are joined by a shuffle.
 FREQUENT = 200_000
@@ -96,6 +96,10 @@ class Aligner:
         if len(self.known) + len(units) > REMEMBERED:
             self._forget()
         units = list(units)
+        for start in range(0, len(units), AT_ONCE):
+            self._learn(units[start:start + AT_ONCE])
+
+    def _learn(self, units: list[str]) -> None:
         first = self.first.encode_batch(units, add_special_tokens=False)
         # The model puts a blank before every text: it stands for the unit's own one, or is dropped before a line end.
         second = self.second.encode([unit.removeprefix(" ") for unit in units], num_threads=1)

@@ -79,3 +79,16 @@ def test_odd_documents(spark, odd_docs, files):
     got = token_alignment.rate_links(token_alignment.align_tokens(odd_docs, *files, keep=["doc_id", "size"]), same)
     assert got.count() == odd_docs.count()
     assert token_alignment.rate_links(token_alignment.align_tokens(odd_docs.limit(0), *files, keep=["doc_id"]), same).count() == 0
+
+
+def test_new_words_are_tokenised_in_parts(files, monkeypatch):
+    """However many words are new, few are tokenised at once, and the alignment stays the same."""
+    texts, parts = [made_up(random.Random(i)) for i in range(60)], []
+    one, other = (token_alignment.Aligner(*map(token_alignment._read, files)) for _ in range(2))
+    monkeypatch.setattr(token_alignment, "AT_ONCE", 7)
+    add = other._add
+    monkeypatch.setattr(other, "_add", lambda first, second: (parts.append(len(first)), add(first, second)))
+    got = other.align(texts)
+    monkeypatch.undo()
+    assert max(parts) == 7 and len(parts) > 5
+    assert [list(column) for column in got] == [list(column) for column in one.align(texts)]
