@@ -18,13 +18,13 @@ TextFunction = Callable[[list[bytes]], Sequence]
 
 
 def map_texts(docs: DataFrame, keep: Sequence[str], text_column: str,
-              fields: dict[str, DataType], make: Callable[[], TextFunction]) -> DataFrame:
+              fields: dict[str, DataType], make: Callable[[], TextFunction], slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Return the ``keep`` columns of every row with new columns computed from its whole text.
 
     ``make`` runs once in each task and returns a function that takes a list of
     texts as UTF-8 bytes (a null text arrives as ``None``) and returns one
-    sequence of values for each of ``fields``. Texts arrive in slices of a few
-    megabytes, so memory does not depend on the table. Other columns of ``docs``
+    sequence of values for each of ``fields``. Texts arrive in slices of at most
+    ``slice_bytes``, so memory does not depend on the table. Other columns of ``docs``
     are not read and may have any name.
     """
     schema = StructType([StructField(name, docs.schema[name].dataType) for name in keep]
@@ -35,7 +35,7 @@ def map_texts(docs: DataFrame, keep: Sequence[str], text_column: str,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = make()
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, slice_bytes):
                 columns = function(part.column(part.num_columns - 1).to_pylist())
                 arrays = [value if isinstance(value, pa.Array) else pa.array(value, kind)
                           for value, kind in zip(columns, types, strict=True)]
@@ -45,11 +45,11 @@ def map_texts(docs: DataFrame, keep: Sequence[str], text_column: str,
     return wanted.mapInArrow(run, schema)
 
 
-def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Cut a batch whose last column holds texts into parts of at most ``SLICE_BYTES``, or of one row."""
+def slices(batch: pa.RecordBatch, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch whose last column holds texts into parts of at most ``slice_bytes``, or of one row."""
     start, held = 0, 0
     for row, length in enumerate(pc.binary_length(batch.column(batch.num_columns - 1)).to_pylist()):
-        if row > start and held + (length or 0) > SLICE_BYTES:
+        if row > start and held + (length or 0) > slice_bytes:
             yield batch.slice(start, row - start)
             start, held = row, 0
         held += length or 0

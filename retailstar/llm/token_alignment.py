@@ -32,6 +32,9 @@ UNIT = re.compile(r"[ \n]\s*\S*(?:[^\S \n]\s*\S*)*")
 #: Units whose alignment a task remembers before it starts afresh, and units that are tokenised at once.
 REMEMBERED, AT_ONCE = 1 << 19, 1 << 12
 
+#: Text bytes aligned at once. Their units and links take about fifty times as much memory.
+ALIGNED_BYTES = 1 << 20
+
 #: Most links whose counts are broadcast; the others are each in few texts and are joined by a shuffle.
 FREQUENT = 200_000
 
@@ -202,7 +205,7 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, *, keep
         return lambda texts: aligner.align([(text or b"").decode("utf-8", "replace") for text in texts])
 
     fields = {name: LongType() for name in ("n_a", "n_b", "n_groups", "n_links")}
-    return map_texts(docs, keep, text, fields | {"groups": StringType(), "links": ArrayType(LINK, False)}, make)
+    return map_texts(docs, keep, text, fields | {"groups": StringType(), "links": ArrayType(LINK, False)}, make, ALIGNED_BYTES)
 
 
 def same_ids(byte_level_file: str, piece_file: str) -> np.ndarray:

@@ -10,7 +10,10 @@ import pytest
 import sentencepiece
 import tokenizers
 
+from pyspark.sql.types import LongType
+
 from retailstar.llm import token_alignment
+from retailstar.llm.texts import map_texts
 
 PARTS = ["word", "Words", "don't", "naïve", "Straße", "漢字", "😀", "123", "4567", "<|endoftext|>", "<s>", "--", "...", "'s", "▁", "\xa0", "　",
          "\x1c", "\x00", " ", "tokenization", "x" * 40, "é", "é", "ﬁ", "﻿", "​"]
@@ -92,3 +95,14 @@ def test_new_words_are_tokenised_in_parts(files, monkeypatch):
     monkeypatch.undo()
     assert max(parts) == 7 and len(parts) > 5
     assert [list(column) for column in got] == [list(column) for column in one.align(texts)]
+
+
+def test_texts_are_aligned_in_small_slices(spark, files, monkeypatch):
+    """A task holds the units and links of one slice at a time, so a slice must not grow with the table."""
+    seen = []
+    monkeypatch.setattr(token_alignment, "map_texts", lambda docs, keep, text, fields, make, slice_bytes: seen.append(slice_bytes))
+    token_alignment.align_tokens(spark.createDataFrame([(1, "a")], "doc_id long, text string"), *files, keep=["doc_id"])
+    assert seen == [1 << 20]
+    docs = spark.createDataFrame([(i, "x" * 10) for i in range(8)], "doc_id long, text string").coalesce(1)
+    sizes = map_texts(docs, ["doc_id"], "text", {"n": LongType()}, lambda: lambda part: [[len(part)] * len(part)], 25)
+    assert max(row.n for row in sizes.collect()) == 2
