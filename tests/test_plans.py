@@ -102,3 +102,9 @@ def test_products_of_an_order_are_paired_without_a_join(spark):
 def test_cohorts_are_found_without_a_join(spark):
     fact = spark.createDataFrame([], schemas.FACT_DDL)
     assert "Join" not in _plan(reports.customer_cohort_retention(Star(None, None, None, None, fact)))
+
+
+def test_products_of_orders_are_not_merged_into_few_tasks(spark):
+    lines = spark.createDataFrame([(1, 3), (1, 2)], "order_id long, product_id long")
+    found = pairs.order_product_pairs(lines)
+    assert "REPARTITION_BY_NUM" in _plan(found) and "REPARTITION_BY_COL" not in _plan(found)
