@@ -108,3 +108,7 @@ def test_products_of_orders_are_not_merged_into_few_tasks(spark):
     lines = spark.createDataFrame([(1, 3), (1, 2)], "order_id long, product_id long")
     found = pairs.order_product_pairs(lines)
     assert "REPARTITION_BY_NUM" in _plan(found) and "REPARTITION_BY_COL" not in _plan(found)
+
+
+def test_affinity_spreads_the_products_of_orders(spark, data_root):
+    assert "REPARTITION_BY_NUM" in _plan(jobs.product_affinity(spark, f"{data_root}/sf0.001"))
