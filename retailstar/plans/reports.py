@@ -8,7 +8,7 @@ exact decimals turned into doubles once; rounding is half to even.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailstar.functions.columns import (
@@ -16,7 +16,7 @@ from retailstar.functions.columns import (
 from retailstar.operators import baskets, pairs
 from retailstar.operators.analytics import (
     attach_group_totals, conditional_sum, equal_part, filter_year, money, period_change, previous_period,
-    rollup_sum, top_k, top_k_per_group)
+    rollup_sum, spread, top_k, top_k_per_group)
 from retailstar.operators.joins import lookup_join
 from retailstar.plans import demand, recommend
 from retailstar.plans.star import Star
@@ -312,6 +312,11 @@ def supplier_quarterly_share(star: Star) -> DataFrame:
                  F.col("supplier_name").asc_nulls_first()))
 
 
+def customer_orders(fact: DataFrame, *measures: Column) -> DataFrame:
+    """Measures of every customer's orders; the orders of one customer are spread over all tasks."""
+    return spread(fact, "customer_id", "order_id").groupBy("customer_id", "order_id").agg(*measures)
+
+
 def customer_first_purchase(star: Star) -> DataFrame:
     """Each buying customer's first purchase, with the customer's line and order counts.
 
@@ -408,9 +413,11 @@ def customer_segments(star: Star, parts: int = 5) -> DataFrame:
     highest part best; equal values get equal scores.
     """
     shared_dir(star.fact.sparkSession)
-    customers = star.fact.groupBy("customer_id").agg(
-        F.max("order_date").alias("last_order"), F.count_distinct("order_id").alias("orders"),
-        F.sum("total_sales").alias("revenue")).checkpoint()
+    fact = star.fact.select("customer_id", "order_id", "order_date", "total_sales")
+    orders = customer_orders(fact, F.max("order_date").alias("last_order"), F.sum("total_sales").alias("revenue"))
+    customers = orders.groupBy("customer_id").agg(
+        F.max("last_order").alias("last_order"), F.count("order_id").alias("orders"),
+        F.sum("revenue").alias("revenue")).checkpoint()
     scores = {"recency_score": "last_order", "frequency_score": "orders", "revenue_score": "revenue"}
     return customers.select("customer_id", "last_order", "orders", money("revenue").alias("revenue"),
                             *[equal_part(customers, measure, parts).alias(name) for name, measure in scores.items()])

@@ -112,3 +112,21 @@ def test_products_of_orders_are_not_merged_into_few_tasks(spark):
 
 def test_affinity_spreads_the_products_of_orders(spark, data_root):
     assert "REPARTITION_BY_NUM" in _plan(jobs.product_affinity(spark, f"{data_root}/sf0.001"))
+
+
+def _customer_star(spark):
+    """Made-up sales: customer 1 has a repeated line and one without an order, and a null customer buys once."""
+    lines = [(1, 7, 2, 5, 3), (1, 7, 2, 5, 3), (1, 8, 1, 6, 1), (1, None, 1, 4, 2), (2, 9, 3, 5, 5), (None, 9, 3, 5, 4)]
+    sales = spark.createDataFrame(lines, "customer_id long, order_id long, day int, product_id long, total int")
+    values = {"order_date": F.make_date(F.lit(2020), F.lit(1), F.col("day")), "store_id": F.lit(1), "total_sales": F.col("total")}
+    empty = spark.createDataFrame([], schemas.FACT_DDL).schema
+    return Star(None, None, None, None, sales.select(*[
+        values.get(field.name, F.col(field.name) if field.name in sales.columns else F.lit(None)).cast(field.dataType).alias(field.name)
+        for field in empty]))
+
+
+def test_segments_sum_up_orders_spread_over_tasks(spark):
+    found = reports.customer_segments(_customer_star(spark))
+    assert {(row.customer_id, row.last_order.day, row.orders, row.revenue) for row in found.collect()} == {
+        (1, 2, 2, 9.0), (2, 3, 1, 5.0), (None, 3, 1, 4.0)}
+    assert "REPARTITION_BY_NUM" in _plan(reports.customer_orders(_customer_star(spark).fact, F.max("order_date")))
