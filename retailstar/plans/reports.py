@@ -322,13 +322,14 @@ def customer_first_purchase(star: Star) -> DataFrame:
 
     The first line is the earliest order time; ties go to the smaller
     product id, then store id, then order id. The choice is a ``min`` over a
-    struct in a hash aggregate that combines map-side, so a shared account
-    on a large share of the orders is reduced within each task.
+    struct, taken within each order first and combined map-side after that, so a
+    shared account on a large share of the orders is reduced within each task.
     """
     fact = star.fact.select("customer_id", "order_id", "order_date", "product_id", "store_id")
     first = F.min(F.struct("order_date", "product_id", "store_id", "order_id")).alias("__first")
-    grouped = fact.groupBy("customer_id").agg(
-        first, F.count(F.lit(1)).alias("lines"), F.count_distinct("order_id").alias("orders"))
+    orders = customer_orders(fact, first, F.count(F.lit(1)).alias("lines"))
+    grouped = orders.groupBy("customer_id").agg(
+        F.min("__first").alias("__first"), F.sum("lines").alias("lines"), F.count("order_id").alias("orders"))
     return grouped.select(
         "customer_id", F.col("__first.order_date").alias("first_order_time"),
         F.col("__first.order_id").alias("first_order_id"),

@@ -130,3 +130,10 @@ def test_segments_sum_up_orders_spread_over_tasks(spark):
     assert {(row.customer_id, row.last_order.day, row.orders, row.revenue) for row in found.collect()} == {
         (1, 2, 2, 9.0), (2, 3, 1, 5.0), (None, 3, 1, 4.0)}
     assert "REPARTITION_BY_NUM" in _plan(reports.customer_orders(_customer_star(spark).fact, F.max("order_date")))
+
+
+def test_first_purchases_are_found_within_orders_first(spark):
+    found = reports.customer_first_purchase(_customer_star(spark))
+    assert "REPARTITION_BY_NUM" in _plan(found)
+    assert {(row.customer_id, row.first_order_id, row.first_product_id, row.lines, row.orders) for row in found.collect()} == {
+        (1, None, 4, 4, 2), (2, 9, 5, 1, 1), (None, 9, 5, 1, 1)}
