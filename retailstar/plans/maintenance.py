@@ -69,7 +69,7 @@ def replace_years(rows: DataFrame, table: str, replaced: list[tuple[str, int]],
     spark, delivery = rows.sparkSession, f"replaced-{uuid.uuid4().hex}"
     folder = f"{location}/replaced/{delivery}"
     with sinks.side_by_side(spark):
-        rows.write.partitionBy("order_year").parquet(f"{folder}/rows")
+        rows.write.options(**sinks.PARQUET_OPTIONS).partitionBy("order_year").parquet(f"{folder}/rows")
     years = [int(name.split("=", 1)[1]) for name in list_dir(spark, f"{folder}/rows") if name.startswith("order_year=")]
     plan = [(delivery, year, True) for year in years] + [(*partition, False) for partition in replaced]
     spark.createDataFrame(plan, f"{PARTITION_DDL}, added boolean").coalesce(1).write.parquet(f"{folder}/plan")
@@ -166,7 +166,7 @@ def replay_rejects(spark: SparkSession, rejects: str, star: Star, fact_table: st
     name, attempt = folder.rsplit("/", 1)[-1], f"{location}/replays/{uuid.uuid4().hex}"
     feed = spark.table(rejects).select(*schemas.TYPED_FEED_COLUMNS).withColumn("malformed", F.lit(False))
     tried = enrich.classify_feed(feed, star.products, star.customers, star.small("products"), star.small("customers"))
-    tried.write.parquet(f"{attempt}/tried")
+    tried.write.options(**sinks.PARQUET_OPTIONS).parquet(f"{attempt}/tried")
     tried = spark.read.schema(tried.schema).parquet(f"{attempt}/tried")
     sinks.deliver_fact(enrich.loaded_rows(tried), fact_table, f"replay-{name}")
     rest = f"{attempt}/rejects-{uuid.uuid4().hex}"
@@ -187,7 +187,7 @@ def _rewrite(frame: DataFrame, work: str, store: Callable[[DataFrame], None]) ->
 
     The copy holds no erased value. It stays, so that rows survive a stop while they are stored.
     """
-    frame.write.parquet(work)
+    frame.write.options(**sinks.PARQUET_OPTIONS).parquet(work)
     store(frame.sparkSession.read.schema(frame.schema).parquet(work))
 
 
@@ -214,7 +214,7 @@ def erase_customers(customer_ids: DataFrame, database: str, folders: dict[str, s
     for name, path in folders.items():
         old = spark.read.parquet(path)
         parts = ["outcome"] if "outcome" in old.columns else []
-        _rewrite(blanked(old), f"{work}/{name}", lambda rows: rows.write.mode("overwrite").partitionBy(*parts).parquet(path))
+        _rewrite(blanked(old), f"{work}/{name}", lambda rows: rows.write.mode("overwrite").options(**sinks.PARQUET_OPTIONS).partitionBy(*parts).parquet(path))
     spark.catalog.refreshTable(fact)
     _rewrite(_blanked_csv(sinks.read_fact_csv(spark, csv_path), listed), f"{work}/csv",
              lambda rows: rows.write.mode("overwrite").options(**sinks.CSV_OPTIONS).csv(csv_path))

@@ -42,6 +42,17 @@ def test_csv_copy_reads_back_byte_for_byte(spark, scratch):
     assert by_name['Ada "A" Ö'][2] == ""
 
 
+def test_loads_store_compact_files(spark, scratch):
+    customer_file, product_file, feed = golden.frames(spark)
+    warehouse.build_warehouse(spark, customer_file, product_file, "compact_wh", scratch, reset=True)
+    outputs = warehouse.LoadOutputs("compact_wh.sales_fact", *[f"{scratch}/{name}" for name in ("rejects", "quarantine", "csv", "staging")])
+    warehouse.load_sales_fact(feed, star_from_catalog(spark, "compact_wh"), outputs)
+    sinks.deliver_fact(spark.createDataFrame([_fact_row("Ada", None, "1.00", 1)], schemas.FACT_DDL), "compact_wh.sales_fact", "again")
+    for folder in ("staging", "gen-*/sales_fact/delivery=append-*", "gen-*/sales_fact/delivery=again"):
+        files = glob.glob(f"{scratch}/{folder}/**/*.parquet", recursive=True)
+        assert files and all(name.endswith(".zstd.parquet") for name in files)
+
+
 def test_build_warehouse_reset_and_fact_appends(spark, scratch):
     customer_file, product_file, feed = golden.frames(spark)
     db = "golden_wh"
