@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from array import array
 from bisect import bisect_right
-from functools import cached_property
+from functools import cached_property, lru_cache
 from itertools import accumulate, chain
 
 import numpy as np
@@ -138,13 +138,14 @@ class PrefixCounter:
         short = sorted(unit for unit in units if len(unit) <= SHORT and unit.count(" ") == 1)
         for start in range(0, len(short), UNITS):
             part = short[start:start + UNITS]
-            prefixes = list(dict.fromkeys(chain.from_iterable(map(accumulate, part))))[1:]  # the first is a blank
+            every = list(chain.from_iterable(map(accumulate, part)))
+            prefixes = list(dict.fromkeys(every))[1:]  # the first is a blank
             counts = {" ": 1}
             for first in range(0, len(prefixes), 1000):
                 counts.update(self._count_simple(prefixes[first:first + 1000]))
             self.known.update(zip(part, range(len(self.known), len(self.known) + len(part))))
             self.bounds.extend(accumulate(map(len, part[1:]), initial=self.bounds[-1] + len(part[0])))
-            self.inner.extend(map(counts.__getitem__, chain.from_iterable(map(accumulate, part))))
+            self.inner.extend(map(counts.__getitem__, every))
         for unit in units.difference(short):
             self.known[unit] = len(self.known)
             self.inner.extend(self.inner_counts(unit))
@@ -189,10 +190,16 @@ class PrefixCounter:
         return max(0, end + max((n for n, count in enumerate(self.inner_counts(unit), 1) if before + count <= budget), default=0))
 
 
+@lru_cache(maxsize=1)
+def shared_counter(model: bytes) -> PrefixCounter:
+    """The counter of this Python process, so that a task starts with the words that earlier ones met."""
+    return PrefixCounter(model)
+
+
 def _counter(spark, model_file: str):
     with open(model_file, "rb") as file:
         held = spark.sparkContext.broadcast(file.read())
-    return lambda: PrefixCounter(held.value)
+    return lambda: shared_counter(held.value)
 
 
 def count_tokens(docs: DataFrame, model_file: str, *, keep: list[str], text: str = "text",

@@ -241,6 +241,12 @@ def test_empty_tables(odd_docs):
     assert quality_classifier.score_quality(none, None, keep=["doc_id"]).count() == 0
 
 
+def test_tasks_of_one_process_share_the_words_they_met(spark):
+    first, second = (token_counts._counter(spark, PIECES)() for _ in range(2))
+    first.prefix_table("shared words")
+    assert second.known.keys() >= {" shared", " words"}
+
+
 def test_token_counts_of_texts_that_end_in_a_blank():
     library = sentencepiece.SentencePieceProcessor(model_file=PIECES)
     counter = token_counts.PrefixCounter(open(PIECES, "rb").read())
