@@ -51,6 +51,9 @@ def test_loads_store_compact_files(spark, scratch):
     for folder in ("staging", "gen-*/sales_fact/delivery=append-*", "gen-*/sales_fact/delivery=again"):
         files = glob.glob(f"{scratch}/{folder}/**/*.parquet", recursive=True)
         assert files and all(name.endswith(".zstd.parquet") for name in files)
+    copies = glob.glob(f"{scratch}/csv/part-*")
+    assert copies and all(name.endswith(".csv.gz") for name in copies)
+    assert sinks.read_fact_csv(spark, outputs.csv_path).count() == 9
 
 
 def test_build_warehouse_reset_and_fact_appends(spark, scratch):
