@@ -217,7 +217,7 @@ def erase_customers(customer_ids: DataFrame, database: str, folders: dict[str, s
         _rewrite(blanked(old), f"{work}/{name}", lambda rows: rows.write.mode("overwrite").options(**sinks.PARQUET_OPTIONS).partitionBy(*parts).parquet(path))
     spark.catalog.refreshTable(fact)
     _rewrite(_blanked_csv(sinks.read_fact_csv(spark, csv_path), listed), f"{work}/csv",
-             lambda rows: rows.write.mode("overwrite").options(**sinks.CSV_OPTIONS).csv(csv_path))
+             lambda rows: rows.write.mode("overwrite").options(**sinks.CSV_COPY_OPTIONS).csv(csv_path))
     remaining = spark.table(customers).join(listed, "customer_id", "left_anti").select(*schemas.CUSTOMER_COLUMNS)
     _rewrite(remaining, f"{work}/customers", lambda rows: rows.write.mode("overwrite").insertInto(customers))
     spark.catalog.refreshTable(customers)
